@@ -9,13 +9,26 @@ silver layer write into a fresh folder under the session's shared checkpoint fol
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadhealth.config import DEFAULT, NATIONWIDE, JobConfig
 from roadhealth.operators import filters
-from roadhealth.plans import analytics, conform, indicators, loaders, reports
+from roadhealth.plans import (
+    admission_files,
+    analytics,
+    conform,
+    indicators,
+    loaders,
+    quality,
+    reports,
+    versions,
+)
+from roadhealth.sources import files as file_grid
 from roadhealth.sources import tables
+from roadhealth.sources.parquet import parquet_sink
 from roadhealth.sources.tables import read_table
 from roadhealth.workspace import new_run_folder
 
@@ -256,3 +269,125 @@ def conform_accident_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conform_works_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver works rows (default load) with ``cod_sih`` and the completion year as text."""
     return conform.conform_works(load_works(spark, tables_dir))
+
+
+# Monthly admission files --------------------------------------------------------------------------
+
+
+def missing_months(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Requested state-year-month admission files that no row names (default DF, RJ, SP; 2015-2021)."""
+    return file_grid.missing_months(
+        _admissions(spark, tables_dir), cfg.state_list, cfg.admission_years, cfg.months
+    )
+
+
+def monthly_scan(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Raw rows of the requested monthly files, tagged with each file's state, year and month."""
+    return admission_files.monthly_scan(
+        _admissions(spark, tables_dir), cfg.state_list, cfg.admission_years, cfg.months
+    )
+
+
+def admissions_per_month(spark: SparkSession, tables_dir: str, cfg: JobConfig = NATIONWIDE) -> DataFrame:
+    """Land-transport admissions per state file over the full grid, absent files included."""
+    return admission_files.admissions_per_month(
+        _admissions(spark, tables_dir), cfg.state_list, cfg.admission_years, cfg.months,
+        cfg.diagnosis_prefix, cfg.excluded_prefix,
+    )
+
+
+def late_files(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+    """Monthly files that landed more than ``days`` days after their month ended."""
+    return admission_files.late_files(_admissions(spark, tables_dir), days)
+
+
+def approx_distinct_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct admission numbers per state and year across all files."""
+    return admission_files.approx_distinct_admissions(_admissions(spark, tables_dir))
+
+
+# Data quality -------------------------------------------------------------------------------------
+
+
+def duplicate_admission_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admission records delivered more than once identically, with their number of copies."""
+    return quality.duplicate_admission_rows(_admissions(spark, tables_dir))
+
+
+def admission_state_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admissions whose recorded state differs from the state of their file."""
+    return quality.admission_state_mismatch(_admissions(spark, tables_dir))
+
+
+def quarantine_admissions(
+    spark: SparkSession, tables_dir: str, silver_root: str | None = None
+) -> DataFrame:
+    """Validate raw admissions: quarantined rows go to a side table, clean rows to the silver load.
+
+    Returns the quarantine table (n_aih, source_file, reason).
+    """
+    root = _silver(spark, silver_root)
+    clean, held = quality.split_quarantine(_admissions(spark, tables_dir))
+    path = f"{root}/admissions_quarantine"
+    parquet_sink(held.select(*clean.columns, "reason"), path)
+    loaders.load_admissions(clean, f"{root}/admissions", NATIONWIDE)
+    return spark.read.parquet(path).select("n_aih", "source_file", "reason")
+
+
+def death_series_key_problems(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Death-series keys the wide join would null out ('missing'), multiply ('repeated') or drop ('orphan')."""
+    return quality.death_series_key_problems(
+        read_table(spark, tables_dir, tables.DEATH_COUNTS),
+        read_table(spark, tables_dir, tables.DEATH_RATES),
+        cfg.series_years,
+    )
+
+
+def accident_fleet_name_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Municipality-years lost by the accidents-versus-fleet join through differently spelled names."""
+    return quality.accident_fleet_name_mismatch(_accidents(spark, tables_dir), _fleet(spark, tables_dir))
+
+
+# Corrections and reloads --------------------------------------------------------------------------
+
+# Landing time splitting the admission files into the two batches of the upsert and reload jobs.
+DEFAULT_CUTOFF = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def admissions_latest_version(
+    spark: SparkSession,
+    tables_dir: str,
+    cutoff: dt.datetime = DEFAULT_CUTOFF,
+    silver_root: str | None = None,
+) -> DataFrame:
+    """Upsert admissions into the latest-version silver table, in landing order, and read it back.
+
+    Files landed by ``cutoff`` are merged first and the rest second, as a daily job would see them.
+    """
+    path = f"{_silver(spark, silver_root)}/admissions_latest"
+    raw = _admissions(spark, tables_dir)
+    landed = F.col("file_mtime") <= F.lit(cutoff)
+    versions.upsert_latest_versions(raw.where(landed), path)
+    versions.upsert_latest_versions(raw.where(~landed | F.col("file_mtime").isNull()), path)
+    return versions.read_latest_versions(spark, path)
+
+
+def reload_admission_states(
+    spark: SparkSession,
+    tables_dir: str,
+    cutoff: dt.datetime = DEFAULT_CUTOFF,
+    states: tuple[str, ...] = ("RJ", "SP"),
+    silver_root: str | None = None,
+) -> DataFrame:
+    """Reload some states of an existing silver admission table from all files, twice.
+
+    The table first holds the national load of the files landed by ``cutoff``. Reloading ``states``
+    replaces each of them whole (emptying a state that now yields no rows) and leaves the other states
+    as they were; the second reload changes nothing.
+    """
+    path = f"{_silver(spark, silver_root)}/admissions"
+    raw = _admissions(spark, tables_dir)
+    loaders.load_admissions(raw.where(F.col("file_mtime") <= F.lit(cutoff)), path, NATIONWIDE)
+    for _ in range(2):
+        loaders.load_admissions(raw, path, NATIONWIDE.with_(states=tuple(states)))
+    return loaders.read_silver_admissions(spark, path)
