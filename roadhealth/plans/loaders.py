@@ -26,7 +26,7 @@ from roadhealth.operators.filters import (
 )
 from roadhealth.operators.joins import broadcast_if, fits_broadcast
 from roadhealth.plans.indicators import WIDE_COLUMNS, mortality_indicators
-from roadhealth.schemas import ADMISSION_COLUMN_NAMES, SILVER_ADMISSIONS, SOURCE_FILE
+from roadhealth.schemas import ADMISSION_COLUMN_NAMES, RAW_HEADER_NAMES, SILVER_ADMISSIONS, SOURCE_FILE
 from roadhealth.sources.files import missing_months, select_requested_files
 from roadhealth.sources.parquet import parquet_scan, parquet_sink, partitioned_sink
 
@@ -98,16 +98,29 @@ def read_silver_admissions(spark: SparkSession, silver_path: str) -> DataFrame:
     return parquet_scan(spark, silver_path, SILVER_ADMISSIONS)
 
 
+def _plain(df: DataFrame) -> DataFrame:
+    """The frame with raw header spellings ("Código IBGE", "Município") renamed to plain names."""
+    return rename_columns(df, RAW_HEADER_NAMES)
+
+
+def code_column(df: DataFrame) -> str:
+    """The frame's own name for the 7-digit code: ``codigo_ibge`` or the raw "Código IBGE"."""
+    for c in df.columns:
+        if c.lower() == "codigo_ibge" or RAW_HEADER_NAMES.get(c) == "codigo_ibge":
+            return c
+    raise ValueError(f"no municipality code column in {df.columns}")
+
+
 def select_fleet(raw: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Fleet rows of the configured municipalities, all columns unchanged; null codes dropped."""
-    require_columns(raw, FLEET_COLUMNS, "fleet")
-    return filter_municipalities(raw, "codigo_ibge", cfg.municipalities)
+    """Fleet rows of the configured municipalities, all columns and names unchanged; null codes dropped."""
+    require_columns(_plain(raw), FLEET_COLUMNS, "fleet")
+    return filter_municipalities(raw, code_column(raw), cfg.municipalities)
 
 
 def select_works(raw: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Works rows whose code numerically equals a configured code, all columns unchanged."""
-    require_columns(raw, WORKS_COLUMNS, "works portfolio")
-    return filter_municipalities(raw, "codigo_ibge", cfg.municipalities)
+    require_columns(_plain(raw), WORKS_COLUMNS, "works portfolio")
+    return filter_municipalities(raw, code_column(raw), cfg.municipalities)
 
 
 def load_fleet(raw: DataFrame, silver_path: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -132,22 +145,25 @@ def enrich_accidents(
     accident column in its order, unknown ones included, then ``nome``, ``valor`` and the eleven
     measures.
     """
-    require_columns(accidents, ACCIDENT_COLUMNS, "accidents")
-    acc = rename_columns(
-        filter_municipalities(accidents, "codigo_ibge", cfg.municipalities), {"codigo_ibge": "cod"}
-    )
+    require_columns(_plain(accidents), ACCIDENT_COLUMNS, "accidents")
+    code = code_column(accidents)
+    acc = filter_municipalities(accidents, code, cfg.municipalities).withColumnRenamed(code, "cod")
     wide = mortality_indicators(series, cfg.municipalities, cfg.series_years, cfg.broadcast_max_rows)
     measures = wide.withColumnRenamed("cod", "m_cod").withColumnRenamed("periodo", "m_periodo")
     small = fits_broadcast(measures.select("m_cod"), cfg.broadcast_max_rows)
     joined = acc.join(
         broadcast_if(measures, small),
-        (F.col("cod") == F.col("m_cod")) & (F.col("ano") == F.col("m_periodo")),
+        (F.col("cod") == F.col("m_cod")) & (F.col(_year_column(acc)) == F.col("m_periodo")),
         "inner",
     )
     extra = [c for c in WIDE_COLUMNS if c not in ("cod", "periodo")]
     return joined.select(*[F.col(f"`{c}`") for c in acc.columns], *extra)
 
 
+def _year_column(df: DataFrame) -> str:
+    return next(c for c in df.columns if c.lower() == "ano")
+
+
 def load_accidents(
     accidents: DataFrame,
     series: Mapping[str, DataFrame],
