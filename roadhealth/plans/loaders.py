@@ -8,7 +8,6 @@ requested state whole.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -24,14 +23,11 @@ from roadhealth.operators.filters import (
     require_columns,
     select_columns,
 )
-from roadhealth.operators.joins import broadcast_if, fits_broadcast
 from roadhealth.plans.indicators import WIDE_COLUMNS, mortality_indicators
 from roadhealth.schemas import ADMISSION_COLUMN_NAMES, RAW_HEADER_NAMES, SILVER_ADMISSIONS, SOURCE_FILE
 from roadhealth.sources.files import missing_months, select_requested_files
 from roadhealth.sources.parquet import parquet_scan, parquet_sink, partitioned_sink
 
-log = logging.getLogger(__name__)
-
 ACCIDENT_COLUMNS = ("codigo_ibge", "municipio", "ano", "Populacao", "total_mortes", "total_feridos")
 FLEET_COLUMNS = ("codigo_ibge", "municipio", "ano", "Populacao", "TOTAL_VEICULOS")
 WORKS_COLUMNS = ("codigo_ibge", "ano_fim_obra")
@@ -86,7 +82,6 @@ def load_admissions(
     if report_path is not None:
         parquet_sink(missing, report_path)
         missing = spark.read.parquet(report_path)
-        log.info("admission files absent: %d", missing.count())
     written = partitioned_sink(
         select_admissions(raw, cfg), silver_path, "uf", replace=cfg.state_list, spread_cols=_SPREAD
     )
@@ -150,9 +145,8 @@ def enrich_accidents(
     acc = filter_municipalities(accidents, code, cfg.municipalities).withColumnRenamed(code, "cod")
     wide = mortality_indicators(series, cfg.municipalities, cfg.series_years, cfg.broadcast_max_rows)
     measures = wide.withColumnRenamed("cod", "m_cod").withColumnRenamed("periodo", "m_periodo")
-    small = fits_broadcast(measures.select("m_cod"), cfg.broadcast_max_rows)
     joined = acc.join(
-        broadcast_if(measures, small),
+        measures,
         (F.col("cod") == F.col("m_cod")) & (F.col(_year_column(acc)) == F.col("m_periodo")),
         "inner",
     )

@@ -14,7 +14,7 @@ from roadhealth.operators.joins import broadcast_if, fits_broadcast
 from roadhealth.operators.sets import union_all
 from roadhealth.schemas import BASE_SERIES, COUNT_MEASURES, RATE_MEASURES
 from roadhealth.sources.files import tag_files
-from roadhealth.workspace import ensure_checkpoint_dir
+from roadhealth.workspace import materialize
 
 _MAX_ROWS = 5_000_000
 
@@ -26,7 +26,7 @@ def duplicate_admission_rows(raw: DataFrame, max_rows: int = _MAX_ROWS) -> DataF
     included. Identical rows share their admission number, file and a hash of all columns, so the
     narrow triple is counted first (partially aggregated); only rows whose triple occurs twice or more
     are then grouped by all columns, which keeps the result exact even if two different rows had the
-    same hash. The candidate triples are saved to the checkpoint folder and broadcast when few;
+    same hash. The candidate triples are written to the shared checkpoint folder and broadcast when few;
     otherwise every row is grouped by all columns.
     """
     cols = [F.col(f"`{c}`") for c in raw.columns]
@@ -35,8 +35,7 @@ def duplicate_admission_rows(raw: DataFrame, max_rows: int = _MAX_ROWS) -> DataF
     candidates = (
         hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select(*keys)
     )
-    ensure_checkpoint_dir(raw.sparkSession)
-    candidates = candidates.checkpoint()
+    candidates = materialize(candidates, "duplicate-candidates")
     if fits_broadcast(candidates, max_rows):
         rows = hashed.join(broadcast_if(candidates, True), keys, "left_semi").drop("row_hash")
     else:

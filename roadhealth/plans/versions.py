@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from roadhealth.functions.files import file_month, file_year
 from roadhealth.sources.parquet import parquet_scan
-from roadhealth.workspace import ensure_checkpoint_dir
+from roadhealth.workspace import materialize
 
 PAYLOAD = ("ANO_CMPT", "MES_CMPT", "int_MUNCOD", "val_tot", "def_cobranca")
 
@@ -43,19 +43,20 @@ OUTPUT = ("n_aih", "source_file", "file_mtime") + PAYLOAD + ("n_versions",)
 
 
 def _version_order():
-    """File year, file month, landing time, file name: greater is newer."""
+    """File year, file month, landing time, file name, then the payload: greater is newer.
+
+    The payload only decides between differing rows of one file for one number, deterministically.
+    """
     name = F.col("source_file")
-    return F.struct(file_year(name), file_month(name), F.col("file_mtime"), name)
+    return F.struct(file_year(name), file_month(name), F.col("file_mtime"), name, *PAYLOAD)
 
 
-def _reduce(rows: DataFrame) -> DataFrame:
-    """One version per n_aih from rows carrying source_file, file_mtime, the payload and ``files``."""
+def _pick(rows: DataFrame, files) -> DataFrame:
     record = F.struct("source_file", "file_mtime", *PAYLOAD)
-    reduced = rows.groupBy("n_aih").agg(
-        F.max_by(record, _version_order()).alias("v"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("files")))).alias("files"),
+    picked = rows.groupBy("n_aih").agg(
+        F.max_by(record, _version_order()).alias("v"), F.array_sort(files).alias("files")
     )
-    return reduced.select(
+    return picked.select(
         "n_aih",
         "v.source_file",
         "v.file_mtime",
@@ -68,38 +69,42 @@ def _reduce(rows: DataFrame) -> DataFrame:
 def batch_versions(raw: DataFrame) -> DataFrame:
     """The latest version of each non-null admission number within one batch of raw rows.
 
-    Rows are first reduced per (number, file), inside each task, so that a number's many rows in one
-    file cost one shuffled row per task, and then per number.
+    One aggregation per number, partially computed inside each task: the newest record so far and the
+    set of files holding the number (bounded by the number of files).
     """
     rows = raw.where(F.col("n_aih").isNotNull()).select("n_aih", "source_file", "file_mtime", *PAYLOAD)
-    per_file = rows.groupBy("n_aih", "source_file").agg(
-        F.max_by(F.struct("source_file", "file_mtime", *PAYLOAD), F.struct("file_mtime", *PAYLOAD)).alias("v")
-    )
-    per_file = per_file.select(
-        "n_aih", "v.source_file", "v.file_mtime", *[f"v.{c}" for c in PAYLOAD],
-        F.array(F.col("v.source_file")).alias("files"),
-    )
-    return _reduce(per_file)
+    return _pick(rows, F.collect_set("source_file"))
+
+
+def _merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored and incoming versions of the same numbers: the newer wins and the file sets are united."""
+    rows = stored.unionByName(incoming).drop("aih_group")
+    return _pick(rows, F.array_distinct(F.flatten(F.collect_list("files"))))
 
 
 def upsert_latest_versions(raw_batch: DataFrame, silver_path: str) -> None:
     """Merge one batch of raw admission rows into the latest-version table at ``silver_path``.
 
-    Only the ``aih_group`` partitions that the batch touches are read and rewritten. The merged rows
-    are saved to the checkpoint folder before the write, so the write does not read the partitions it
-    replaces.
+    Only the ``aih_group`` partitions that the batch touches are read and rewritten, range-partitioned
+    by (group, number) so that each writer task covers a contiguous slice: a large group is written by
+    several tasks and a small one by one; the touched groups
+    come from a scan of the admission number alone (their count is bounded by states times years). The
+    merged rows
+    are written to a staging table in the shared checkpoint folder first, so the final write does not
+    read the partitions it replaces.
     """
     spark = raw_batch.sparkSession
-    incoming = batch_versions(raw_batch)
-    groups = [r["aih_group"] for r in incoming.select("aih_group").distinct().collect()]
+    group = F.floor(F.col("n_aih") / F.lit(1_000_000_000)).cast("long")
+    touched = raw_batch.where(F.col("n_aih").isNotNull()).select(group.alias("g")).distinct()
+    groups = [r["g"] for r in touched.collect()]
     if not groups:
         return
+    incoming = batch_versions(raw_batch)
     existing = parquet_scan(spark, silver_path, VERSIONS).where(F.col("aih_group").isin(groups))
-    merged = _reduce(existing.unionByName(incoming).drop("aih_group"))
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint()
+    merged = materialize(_merge(existing, incoming), "versions-merge")
     (
-        merged.write.mode("overwrite")
+        merged.repartitionByRange("aih_group", "n_aih")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("aih_group")
         .parquet(silver_path)

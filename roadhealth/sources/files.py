@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadhealth.functions.files import (
@@ -75,9 +75,22 @@ def select_requested_files(
     """Rows of the requested files only.
 
     The test is an ``IN`` list of exact file names, which Spark pushes into the Parquet scan, so files
-    outside the request are skipped by row-group statistics where possible.
+    outside the request are skipped by row-group statistics where possible. The list is handed to Spark
+    as one SQL expression: a national grid holds thousands of names.
     """
-    return df.where(F.col(col).isin(requested_file_names(states, years, months)))
+    return df.where(in_list(col, requested_file_names(states, years, months)))
+
+
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def in_list(col: str, values: Iterable[str]) -> Column:
+    """``col IN (values)`` for a long list of strings, built as a single expression."""
+    values = list(values)
+    if not values:
+        return F.lit(False)
+    return F.expr(f"`{col}` IN ({', '.join(_sql_string(v) for v in values)})")
 
 
 def present_files(df: DataFrame, col: str = SOURCE_FILE) -> DataFrame:
@@ -99,7 +112,7 @@ def missing_months(
     spark = df.sparkSession
     grid = request_grid(spark, states, years, months)
     names = requested_file_names(states, years, months)
-    present = present_files(df.where(F.col(col).isin(names)), col)
+    present = present_files(df.where(in_list(col, names)), col)
     return grid.join(present, grid["file_name"] == present["source_file"], "left_anti")
 
 

@@ -68,22 +68,21 @@ def partitioned_sink(
     partition_col: str,
     replace: Iterable[str] | None = None,
     spread_cols: Sequence[str] | None = None,
-    spread: int = 64,
     compression: str = "snappy",
 ) -> set[str]:
     """Write ``df`` partitioned by ``partition_col``, replacing each written partition whole.
 
     Partitions the frame has no rows for are left as they were, except those listed in ``replace``,
-    which end up empty: a requested state that produced no rows must not keep old rows. Rows are first
-    spread over a deterministic hash of ``spread_cols`` within each partition value, so that a large
-    partition value is written by many tasks and a small one by few, instead of every task writing a
-    small file for every value. Returns the partition values that received rows.
+    which end up empty: a requested state that produced no rows must not keep old rows. With
+    ``spread_cols`` rows are first range-partitioned by (partition value, hash of ``spread_cols``), so
+    each writer task covers a contiguous slice: a large partition value is written by several tasks, a
+    small one by one, and no task writes a small file into every partition. Returns the partition
+    values that received rows.
     """
     observed = Observation("partitioned_sink")
     out = df.observe(observed, F.collect_set(F.col(partition_col)).alias("written"))
     if spread_cols:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.lit(spread))
-        out = out.repartition(F.col(partition_col), salt)
+        out = out.repartitionByRange(F.col(partition_col), F.xxhash64(*[F.col(c) for c in spread_cols]))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

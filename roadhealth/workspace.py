@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,3 +42,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/roadhealth/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet into a fresh folder under the shared checkpoint folder and read it back.
+
+    This cuts the lineage of ``df``: later jobs read the written rows instead of recomputing them, and
+    may overwrite tables that ``df`` was computed from. Unlike ``DataFrame.checkpoint``, the plan runs
+    once and the rows are stored in a columnar format.
+    """
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
