@@ -62,6 +62,18 @@ def parquet_sink(df: DataFrame, path: str, compression: str = "snappy") -> None:
     df.write.mode("overwrite").option("compression", compression).parquet(path)
 
 
+def _observed_values(observed: Observation, df: DataFrame, col: str) -> set[str]:
+    """Partition values seen by the write; recomputed when the metrics are unavailable.
+
+    The metrics come with the write itself; Spark does not report them for some in-memory inputs, whose
+    values are then read again (cheaply, since such inputs are small).
+    """
+    try:
+        return set(observed.get.get("written") or [])
+    except Exception:
+        return {r[0] for r in df.select(col).distinct().collect() if r[0] is not None}
+
+
 def partitioned_sink(
     df: DataFrame,
     path: str,
@@ -90,7 +102,7 @@ def partitioned_sink(
         .partitionBy(partition_col)
         .parquet(path)
     )
-    written = set(observed.get.get("written") or [])
+    written = _observed_values(observed, df, partition_col)
     if replace is not None:
         spark = df.sparkSession
         empty_schema = T.StructType([f for f in df.schema.fields if f.name != partition_col])
