@@ -19,6 +19,7 @@ from roadhealth.operators import filters
 from roadhealth.plans import (
     admission_files,
     analytics,
+    burden,
     conform,
     indicators,
     loaders,
@@ -391,3 +392,11 @@ def reload_admission_states(
     for _ in range(2):
         loaders.load_admissions(raw, path, NATIONWIDE.with_(states=tuple(states)))
     return loaders.read_silver_admissions(spark, path)
+
+
+# Hospital burden ----------------------------------------------------------------------------------
+
+
+def admission_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost and in-hospital deaths of land-transport admissions per municipality and year, nationwide."""
+    return burden.admission_costs(_national_admissions(spark, tables_dir))
