@@ -32,9 +32,6 @@ ACCIDENT_COLUMNS = ("codigo_ibge", "municipio", "ano", "Populacao", "total_morte
 FLEET_COLUMNS = ("codigo_ibge", "municipio", "ano", "Populacao", "TOTAL_VEICULOS")
 WORKS_COLUMNS = ("codigo_ibge", "ano_fim_obra")
 
-# Columns hashed to spread one state's rows over several writer tasks.
-_SPREAD = ("int_MUNCOD", "ANO_CMPT", "MES_CMPT", "val_tot", "idade", "diag_princ")
-
 
 def land_transport_rows(raw: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Raw admission rows of the requested files passing the diagnosis and municipality filters.
@@ -83,7 +80,7 @@ def load_admissions(
         parquet_sink(missing, report_path)
         missing = spark.read.parquet(report_path)
     written = partitioned_sink(
-        select_admissions(raw, cfg), silver_path, "uf", replace=cfg.state_list, spread_cols=_SPREAD
+        select_admissions(raw, cfg), silver_path, "uf", replace=cfg.state_list
     )
     return AdmissionLoad(read_silver_admissions(spark, silver_path), missing, written)
 

@@ -23,15 +23,15 @@ def duplicate_admission_rows(raw: DataFrame, max_rows: int = _MAX_ROWS) -> DataF
     """Groups of identical raw rows (nulls equal to nulls) with at least two members.
 
     Grouping every row by all of its columns would shuffle the whole table, long free-text columns
-    included. Identical rows share their admission number, file and a hash of all columns, so the
-    narrow triple is counted first (partially aggregated); only rows whose triple occurs twice or more
-    are then grouped by all columns, which keeps the result exact even if two different rows had the
-    same hash. The candidate triples are written to the shared checkpoint folder and broadcast when few;
+    included. Identical rows share their admission number and a hash of all their columns, so the
+    narrow pair (number, hash) is counted first (partially aggregated); only rows whose pair occurs
+    twice or more are then grouped by all columns, which keeps the result exact even if two different rows had the
+    same hash. The candidate pairs are written to the shared checkpoint folder and broadcast when few;
     otherwise every row is grouped by all columns.
     """
     cols = [F.col(f"`{c}`") for c in raw.columns]
     hashed = raw.withColumn("row_hash", F.xxhash64(*cols))
-    keys = ["n_aih", "source_file", "row_hash"]
+    keys = ["n_aih", "row_hash"]
     candidates = (
         hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select(*keys)
     )

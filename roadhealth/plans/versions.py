@@ -85,9 +85,9 @@ def _merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def upsert_latest_versions(raw_batch: DataFrame, silver_path: str) -> None:
     """Merge one batch of raw admission rows into the latest-version table at ``silver_path``.
 
-    Only the ``aih_group`` partitions that the batch touches are read and rewritten, range-partitioned
-    by (group, number) so that each writer task covers a contiguous slice: a large group is written by
-    several tasks and a small one by one; the touched groups
+    Only the ``aih_group`` partitions that the batch touches are read and rewritten, clustered by group
+    with Spark's rebalance hint, so that adaptive execution writes a large group with several tasks and
+    small groups with few; the touched groups
     come from a scan of the admission number alone (their count is bounded by states times years). The
     merged rows
     are written to a staging table in the shared checkpoint folder first, so the final write does not
@@ -103,7 +103,7 @@ def upsert_latest_versions(raw_batch: DataFrame, silver_path: str) -> None:
     existing = parquet_scan(spark, silver_path, VERSIONS).where(F.col("aih_group").isin(groups))
     merged = materialize(_merge(existing, incoming), "versions-merge")
     (
-        merged.repartitionByRange("aih_group", "n_aih")
+        merged.hint("rebalance", "aih_group")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("aih_group")

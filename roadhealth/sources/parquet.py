@@ -79,22 +79,22 @@ def partitioned_sink(
     path: str,
     partition_col: str,
     replace: Iterable[str] | None = None,
-    spread_cols: Sequence[str] | None = None,
+    rebalance: bool = True,
     compression: str = "snappy",
 ) -> set[str]:
     """Write ``df`` partitioned by ``partition_col``, replacing each written partition whole.
 
     Partitions the frame has no rows for are left as they were, except those listed in ``replace``,
     which end up empty: a requested state that produced no rows must not keep old rows. With
-    ``spread_cols`` rows are first range-partitioned by (partition value, hash of ``spread_cols``), so
-    each writer task covers a contiguous slice: a large partition value is written by several tasks, a
-    small one by one, and no task writes a small file into every partition. Returns the partition
-    values that received rows.
+    ``rebalance`` the rows are first clustered by partition value through Spark's rebalance hint:
+    adaptive execution then splits a large partition value over several writer tasks and merges small
+    ones, so that no task writes a small file into every partition, without an extra pass over the
+    input. Returns the partition values that received rows.
     """
     observed = Observation("partitioned_sink")
     out = df.observe(observed, F.collect_set(F.col(partition_col)).alias("written"))
-    if spread_cols:
-        out = out.repartitionByRange(F.col(partition_col), F.xxhash64(*[F.col(c) for c in spread_cols]))
+    if rebalance:
+        out = out.hint("rebalance", partition_col)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

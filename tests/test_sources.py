@@ -79,7 +79,7 @@ def test_partitioned_sink_replaces_requested_states_whole(spark, scratch):
     assert written == {"RJ", "SP"}
     # Reload RJ with no rows: RJ must end up empty, SP untouched.
     empty = _silver_rows(spark, ["RJ"]).where(F.lit(False))
-    partitioned_sink(empty, path, "uf", replace=["RJ"], spread_cols=["int_MUNCOD"])
+    partitioned_sink(empty, path, "uf", replace=["RJ"], rebalance=False)
     table = parquet_scan(spark, path, SILVER_ADMISSIONS)
     assert sorted(r.uf for r in table.collect()) == ["SP", "SP"]
     # Rerunning gives the same table.
