@@ -6,19 +6,28 @@ sub-folder there and never write to machine-local temporary folders.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails clearly if the session names none."""
+    """The session's shared checkpoint folder.
+
+    A session running in local mode that names none gets a fresh folder under /tmp; on a cluster the
+    folder must be configured, since a machine-local folder is not shared by the executors.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "no shared folder configured: set spark.checkpoint.dir (or call "

@@ -16,11 +16,3 @@ def admission_rows(spark, rows: list[dict]):
     unknown = {k for r in rows for k in r} - set(names)
     assert not unknown, unknown
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], RAW_ADMISSIONS)
-
-
-def frame(spark, ddl: str, rows: list[tuple]):
-    return spark.createDataFrame(rows, ddl)
-
-
-def collect_sorted(df, *cols):
-    return [tuple(r) for r in df.orderBy(*cols).collect()]
