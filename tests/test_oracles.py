@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows of that SQL, on regular and odd tables."""
+"""Every job with expected-result SQL returns exactly the rows of that SQL, on regular and odd tables."""
 
 import pytest
 
@@ -12,7 +12,7 @@ ORACLES = oracle_queries()
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, name, tables):
+def test_job_matches_expected_sql(spark, name, tables):
     folder = f"{data_dir()}/{tables}"
     result = getattr(jobs, name)(spark, folder)
     assert_same(result, duckdb_result(folder, ORACLES[name]))
