@@ -8,7 +8,7 @@ in which partial sums are combined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadhealth.functions.arithmetic import percent_ratio, safe_ratio
@@ -52,3 +52,60 @@ def admission_costs(admissions: DataFrame) -> DataFrame:
         F.col("OBITOS").cast("long").alias("OBITOS"),
         percent_ratio(F.col("OBITOS"), F.col("TOTAL_INTERNACOES")).alias("TAXA_OBITOS"),
     )
+
+
+def admission_length_of_stay(admissions: DataFrame, long_stay_days: int = 7) -> DataFrame:
+    """Days in hospital of land-transport admissions per (cod_sih, ano, int_MUNNOME).
+
+    A stay is the number of days from admission (``DT_INTER``) to discharge (``DT_SAIDA``), both
+    ``yyyyMMdd`` text; a stay with an unreadable date or ending before it starts is unknown.
+    ``PERMANENCIA_MEDIA`` is the mean known stay; ``TAXA_LONGAS`` the share of known stays longer than
+    ``long_stay_days``, in percent.
+    """
+    start = F.try_to_date(F.col("DT_INTER"), "yyyyMMdd")
+    end = F.try_to_date(F.col("DT_SAIDA"), "yyyyMMdd")
+    days = F.datediff(end, start)
+    keyed = admissions.select(
+        to_text(F.col("int_MUNCOD")).alias("cod_sih"),
+        F.col("ANO_CMPT").alias("ano"),
+        "int_MUNNOME",
+        F.when(days >= 0, days).cast("long").alias("stay"),
+    ).dropna(subset=["cod_sih", "ano", "int_MUNNOME"])
+    sums = keyed.groupBy("cod_sih", "ano", "int_MUNNOME").agg(
+        F.count(F.lit(1)).alias("TOTAL_INTERNACOES"),
+        F.count("stay").alias("known"),
+        F.sum("stay").alias("DIAS_TOTAL"),
+        F.count_if(F.col("stay") > long_stay_days).alias("LONGAS"),
+    )
+    return sums.select(
+        "cod_sih",
+        "ano",
+        "int_MUNNOME",
+        "TOTAL_INTERNACOES",
+        F.col("DIAS_TOTAL").cast("long").alias("DIAS_TOTAL"),
+        safe_ratio(F.col("DIAS_TOTAL"), F.col("known")).alias("PERMANENCIA_MEDIA"),
+        F.col("LONGAS").cast("long").alias("LONGAS"),
+        percent_ratio(F.col("LONGAS"), F.col("known")).alias("TAXA_LONGAS"),
+    )
+
+
+def admissions_by_age_sex(admissions: DataFrame) -> DataFrame:
+    """Land-transport admissions per municipality, year, age band and sex, with their share.
+
+    Sex is the recorded value trimmed and upper-cased, so that 'Feminino', 'FEMININO ' and 'feminino'
+    fall together. Admissions with an unknown age band or sex form their own (null) group, so the
+    shares of a municipality-year add up to 100. ``PARTICIPACAO`` is the group's share of the
+    municipality-year's admissions, in percent; the total comes from a window over the aggregated
+    groups, partitioned by municipality and year.
+    """
+    keyed = admissions.select(
+        to_text(F.col("int_MUNCOD")).alias("cod_sih"),
+        F.col("ANO_CMPT").alias("ano"),
+        F.col("def_idade_pub").alias("faixa_etaria"),
+        F.upper(F.trim(F.col("def_sexo"))).alias("sexo"),
+    ).dropna(subset=["cod_sih", "ano"])
+    counts = keyed.groupBy("cod_sih", "ano", "faixa_etaria", "sexo").agg(
+        F.count(F.lit(1)).alias("TOTAL_INTERNACOES")
+    )
+    total = F.sum("TOTAL_INTERNACOES").over(Window.partitionBy("cod_sih", "ano"))
+    return counts.withColumn("PARTICIPACAO", percent_ratio(F.col("TOTAL_INTERNACOES"), total))

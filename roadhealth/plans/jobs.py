@@ -400,3 +400,13 @@ def reload_admission_states(
 def admission_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cost and in-hospital deaths of land-transport admissions per municipality and year, nationwide."""
     return burden.admission_costs(_national_admissions(spark, tables_dir))
+
+
+def admission_length_of_stay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days in hospital of land-transport admissions per municipality and year, nationwide."""
+    return burden.admission_length_of_stay(_national_admissions(spark, tables_dir))
+
+
+def admissions_by_age_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land-transport admissions per municipality, year, age band and sex, with their share."""
+    return burden.admissions_by_age_sex(_national_admissions(spark, tables_dir))
