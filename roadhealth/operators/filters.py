@@ -21,6 +21,28 @@ def _resolve(df: DataFrame, names: Iterable[str]) -> dict[str, str]:
     return {n: by_lower[n.lower()] for n in names if n.lower() in by_lower}
 
 
+def _sql_literal(value) -> str:
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, int):
+        return f"{value}L"
+    if isinstance(value, float):
+        return f"CAST('{value!r}' AS DOUBLE)"
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
+def in_list(col: str, values: Iterable[object]) -> Column:
+    """``col IN (values)`` built as one SQL expression (one call to the JVM however long the list).
+
+    Spark pushes the predicate into Parquet scans like any ``isin``.
+    """
+    values = list(values)
+    if not values:
+        return F.lit(False)
+    return F.expr(f"`{col}` IN ({', '.join(_sql_literal(v) for v in values)})")
+
+
 def require_columns(df: DataFrame, names: Iterable[str], what: str = "input") -> None:
     """Fail with a clear message when any of ``names`` is missing (case-insensitive)."""
     names = list(names)
@@ -89,9 +111,9 @@ def filter_municipalities(df: DataFrame, col: str, codes: Iterable[object] | Non
     wanted = parse_codes(codes)
     dtype = df.schema[col].dataType
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        cond = F.col(col).isin(wanted)
+        cond = in_list(col, wanted)
     elif isinstance(dtype, (T.DoubleType, T.FloatType)):
-        cond = F.col(col).isin([float(c) for c in wanted])
+        cond = in_list(col, [float(c) for c in wanted])
     else:
         cond = whole_number(F.col(col)).isin(wanted) & (
             F.col(col).try_cast("double") == whole_number(F.col(col)).cast("double")
@@ -103,7 +125,7 @@ def filter_years(df: DataFrame, col: str, years: Iterable[int] | None) -> DataFr
     """Rows whose year is in the inclusion list; null years never pass."""
     if years is None:
         return df.where(F.col(col).isNotNull())
-    return df.where(F.col(col).isin(sorted(set(int(y) for y in years))))
+    return df.where(in_list(col, sorted(set(int(y) for y in years))))
 
 
 def filter_diagnosis(

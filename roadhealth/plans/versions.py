@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadhealth.functions.files import file_month, file_year
+from roadhealth.operators.filters import in_list
 from roadhealth.sources.parquet import parquet_scan
 from roadhealth.workspace import materialize
 
@@ -100,7 +101,7 @@ def upsert_latest_versions(raw_batch: DataFrame, silver_path: str) -> None:
     if not groups:
         return
     incoming = batch_versions(raw_batch)
-    existing = parquet_scan(spark, silver_path, VERSIONS).where(F.col("aih_group").isin(groups))
+    existing = parquet_scan(spark, silver_path, VERSIONS).where(in_list("aih_group", groups))
     merged = materialize(_merge(existing, incoming), "versions-merge")
     (
         merged.hint("rebalance", "aih_group")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadhealth.functions.files import (
@@ -20,6 +20,7 @@ from roadhealth.functions.files import (
     file_state,
     file_year,
 )
+from roadhealth.operators.filters import in_list
 from roadhealth.schemas import SOURCE_FILE
 
 
@@ -81,18 +82,6 @@ def select_requested_files(
     return df.where(in_list(col, requested_file_names(states, years, months)))
 
 
-def _sql_string(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def in_list(col: str, values: Iterable[str]) -> Column:
-    """``col IN (values)`` for a long list of strings, built as a single expression."""
-    values = list(values)
-    if not values:
-        return F.lit(False)
-    return F.expr(f"`{col}` IN ({', '.join(_sql_string(v) for v in values)})")
-
-
 def present_files(df: DataFrame, col: str = SOURCE_FILE) -> DataFrame:
     """Distinct file names named by any row (a narrow, map-side-combined aggregate)."""
     return df.select(F.col(col).alias("source_file")).where(F.col("source_file").isNotNull()).distinct()
