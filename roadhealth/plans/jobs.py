@@ -26,6 +26,7 @@ from roadhealth.plans import (
     quality,
     reports,
     versions,
+    works_impact,
 )
 from roadhealth.sources import files as file_grid
 from roadhealth.sources import tables
@@ -410,3 +411,10 @@ def admission_length_of_stay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def admissions_by_age_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land-transport admissions per municipality, year, age band and sex, with their share."""
     return burden.admissions_by_age_sex(_national_admissions(spark, tables_dir))
+
+
+def works_investment_vs_casualties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Works finished and money invested per municipality and year beside that and the next year's casualties."""
+    return works_impact.works_investment_vs_casualties(
+        _works(spark, tables_dir), _accidents(spark, tables_dir)
+    )
