@@ -3,6 +3,7 @@
 from roadhealth.sources.csv import csv_scan, monthly_csv_scan, series_scan
 from roadhealth.sources.files import (
     file_listing,
+    missing_files,
     missing_months,
     present_files,
     request_grid,
@@ -20,6 +21,7 @@ from roadhealth.sources.tables import read_table
 __all__ = [
     "csv_scan",
     "file_listing",
+    "missing_files",
     "missing_months",
     "monthly_csv_scan",
     "parquet_scan",

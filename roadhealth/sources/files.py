@@ -105,6 +105,23 @@ def missing_months(
     return grid.join(present, grid["file_name"] == present["source_file"], "left_anti")
 
 
+def missing_files(
+    spark: SparkSession,
+    root: str,
+    states: Iterable[str],
+    years: Iterable[int],
+    months: Iterable[int],
+) -> DataFrame:
+    """Requested (uf, ano, mes, file_name) with no file of that name under ``root``.
+
+    Presence is read from the folder listing, so a file that holds a header but no rows is present.
+    """
+    names = requested_file_names(states, years, months)
+    present = file_listing(spark, root).where(in_list("file_name", names)).select("file_name").distinct()
+    grid = request_grid(spark, states, years, months)
+    return grid.join(present, "file_name", "left_anti").select("uf", "ano", "mes", "file_name")
+
+
 def file_listing(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """Files under ``root`` (recursively) matching ``pattern``: ``path``, ``file_name``, ``modified``.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from roadhealth.schemas import ADMISSION_COLUMN_NAMES
 from roadhealth.sources import (
     csv_scan,
+    missing_files,
     missing_months,
     monthly_csv_scan,
     parquet_scan,
@@ -55,6 +56,10 @@ def test_monthly_files_are_read_by_their_own_header(spark, scratch):
     assert [(r.uf, r.ano, r.mes, r.file_name) for r in absent.collect()] == [
         ("RJ", 2019, 2, "ETLSIH.ST_RJ_2019_2_t.csv")
     ]
+    # A file with a header and no rows is present in the folder though no row names it.
+    _write_month(folder, "ETLSIH.ST_RJ_2019_4_t.csv", columns, [])
+    listed = missing_files(spark, folder, ["RJ"], [2019], [1, 2, 3, 4])
+    assert [r.mes for r in listed.collect()] == [2]
 
 
 def test_parquet_union_scan_aligns_names_and_types(spark, scratch):
