@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -91,7 +92,7 @@ def partitioned_sink(
     ones, so that no task writes a small file into every partition, without an extra pass over the
     input. Returns the partition values that received rows.
     """
-    observed = Observation("partitioned_sink")
+    observed = Observation(f"partitioned_sink_{uuid.uuid4().hex}")
     out = df.observe(observed, F.collect_set(F.col(partition_col)).alias("written"))
     if rebalance:
         out = out.hint("rebalance", partition_col)
