@@ -102,7 +102,8 @@ def missing_months(
     grid = request_grid(spark, states, years, months)
     names = requested_file_names(states, years, months)
     present = present_files(df.where(in_list(col, names)), col)
-    return grid.join(present, grid["file_name"] == present["source_file"], "left_anti")
+    # At most one row per requested file name: bounded by the parameters, so it is broadcast as is.
+    return grid.join(F.broadcast(present), grid["file_name"] == present["source_file"], "left_anti")
 
 
 def missing_files(
@@ -119,7 +120,7 @@ def missing_files(
     names = requested_file_names(states, years, months)
     present = file_listing(spark, root).where(in_list("file_name", names)).select("file_name").distinct()
     grid = request_grid(spark, states, years, months)
-    return grid.join(present, "file_name", "left_anti").select("uf", "ano", "mes", "file_name")
+    return grid.join(F.broadcast(present), "file_name", "left_anti").select("uf", "ano", "mes", "file_name")
 
 
 def file_listing(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
