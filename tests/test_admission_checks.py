@@ -105,3 +105,22 @@ def test_approximate_distinct_within_five_percent(spark):
     }
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_time_rules_do_not_depend_on_the_session_time_zone(spark):
+    folder = f"{data_dir()}/sf0.01"
+
+    def run():
+        late = {(r.source_file, r.days_late) for r in jobs.late_files(spark, folder).collect()}
+        reload_count = jobs.reload_admission_states(spark, folder).count()
+        return late, reload_count
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        elsewhere = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert in_utc == elsewhere
