@@ -1,6 +1,6 @@
 """Sources and sinks: raw CSV files, project tables and the Parquet silver layer."""
 
-from roadhealth.sources.csv import csv_scan, monthly_csv_scan, series_scan
+from roadhealth.sources.csv import csv_scan, monthly_csv_scan, read_admission_csv_files, series_scan
 from roadhealth.sources.files import (
     file_listing,
     missing_files,
@@ -29,6 +29,7 @@ __all__ = [
     "parquet_union_scan",
     "partitioned_sink",
     "present_files",
+    "read_admission_csv_files",
     "read_table",
     "request_grid",
     "select_requested_files",

@@ -3,6 +3,8 @@
 from roadhealth.streaming.admissions import (
     admission_file_stream,
     incremental_load_admissions,
+    read_streamed_admissions,
+    stream_load_admission_csv,
     stream_load_admissions,
     stream_yearly_counts,
 )
@@ -10,6 +12,8 @@ from roadhealth.streaming.admissions import (
 __all__ = [
     "admission_file_stream",
     "incremental_load_admissions",
+    "read_streamed_admissions",
+    "stream_load_admission_csv",
     "stream_load_admissions",
     "stream_yearly_counts",
 ]

@@ -15,20 +15,34 @@ where it left off without losing or repeating a file.
   updates the count of its own year. The running counts are the stream's state (bounded by the number
   of municipality-years), and every micro-batch publishes the full count table.
 
-Files are expected in the columns of the raw admission table (``roadhealth.schemas.RAW_ADMISSIONS``);
-monthly CSV files whose headers differ in order or case are first normalised by the batch reader
-``roadhealth.sources.monthly_csv_scan``.
+``stream_load_admissions`` and ``stream_yearly_counts`` read files in the columns of the raw admission
+table (``roadhealth.schemas.RAW_ADMISSIONS``), such as Parquet extracts. Raw monthly CSV files, whose
+headers may order and spell their columns differently, are loaded by ``stream_load_admission_csv``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadhealth.config import NATIONWIDE, JobConfig
 from roadhealth.plans.analytics import admissions_per_municipality_year
 from roadhealth.plans.loaders import land_transport_rows, select_admissions
-from roadhealth.schemas import RAW_ADMISSIONS
+from roadhealth.schemas import RAW_ADMISSIONS, SILVER_ADMISSIONS
+from roadhealth.sources.csv import read_admission_csv_files
+
+
+# The fixed schema of Spark's binary-file source; only ``path`` is read.
+_BINARY_FILE = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
 
 
 def admission_file_stream(
@@ -121,3 +135,55 @@ def stream_yearly_counts(
         .foreachBatch(publish)
     )
     return _trigger(writer, available_now, interval).start()
+
+
+def stream_load_admission_csv(
+    spark: SparkSession,
+    landing: str,
+    silver_path: str,
+    checkpoint_path: str,
+    cfg: JobConfig = NATIONWIDE,
+    sep: str = ",",
+    encoding: str = "UTF-8",
+    available_now: bool = False,
+    interval: str = "1 minute",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start loading raw monthly admission CSV files as they land under ``landing``.
+
+    A CSV stream would bind every file's columns by position, so this stream only discovers new files
+    (the binary-file source, reading paths and not contents) and each micro-batch reads its files with
+    ``read_admission_csv_files``, which binds columns by each file's own header. The selected rows go
+    to the silver table partitioned by ``uf`` and by ``load_batch``, the micro-batch id: a micro-batch
+    run again after a failure holds the same files and overwrites its own partitions, so no row is
+    written twice. ``read_streamed_admissions`` reads the table without the batch column.
+    """
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(_BINARY_FILE)
+        .option("pathGlobFilter", "ETLSIH.ST_*_t.csv")
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", "36500d")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    files = reader.load(landing).select("path")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        rows = select_admissions(read_admission_csv_files(spark, batch, sep, encoding), cfg)
+        (
+            rows.withColumn("load_batch", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "snappy")
+            .partitionBy("uf", "load_batch")
+            .parquet(silver_path)
+        )
+
+    writer = files.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(load)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_streamed_admissions(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The silver table written by ``stream_load_admission_csv``: the 35 columns and ``uf``."""
+    return spark.read.parquet(silver_path).select(*[f.name for f in SILVER_ADMISSIONS.fields])

@@ -15,6 +15,7 @@ from roadhealth.sources import (
     partitioned_sink,
 )
 from roadhealth.schemas import SILVER_ADMISSIONS
+from tests.helpers import write_admission_csv
 
 
 def test_csv_scan_keeps_accented_names_and_unknown_columns(spark, scratch):
@@ -29,13 +30,6 @@ def test_csv_scan_keeps_accented_names_and_unknown_columns(spark, scratch):
     assert (row["Código IBGE"], row["período"], row["Município"]) == (3304557, 2019, "São Paulo")
 
 
-def _write_month(folder, name, columns, rows):
-    with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
-        f.write(",".join(columns) + "\n")
-        for r in rows:
-            f.write(",".join("" if r.get(c.lower()) is None else str(r[c.lower()]) for c in columns) + "\n")
-
-
 def test_monthly_files_are_read_by_their_own_header(spark, scratch):
     folder = os.path.join(scratch, "ETLSIH")
     os.makedirs(folder)
@@ -43,9 +37,9 @@ def test_monthly_files_are_read_by_their_own_header(spark, scratch):
     row = {c.lower(): None for c in columns}
     jan = dict(row, n_aih=1, int_muncod=330455, ano_cmpt=2019, mes_cmpt="1", diagsec1="V01", idade=30)
     mar = dict(row, n_aih=3, int_muncod=355030, ano_cmpt=2019, mes_cmpt="03", diagsec1="V02", idade=40)
-    _write_month(folder, "ETLSIH.ST_RJ_2019_1_t.csv", columns, [jan])
+    write_admission_csv(folder, "ETLSIH.ST_RJ_2019_1_t.csv", columns, [jan])
     # The March file lists its columns in reverse order and in upper case.
-    _write_month(folder, "ETLSIH.ST_RJ_2019_3_t.csv", [c.upper() for c in reversed(columns)], [mar])
+    write_admission_csv(folder, "ETLSIH.ST_RJ_2019_3_t.csv", [c.upper() for c in reversed(columns)], [mar])
     df = monthly_csv_scan(spark, folder, ["RJ"], [2019], [1, 2, 3, 1])
     got = sorted((r.n_aih, r.int_MUNCOD, r.MES_CMPT, r.DIAGSEC1, r.idade, r.source_file) for r in df.collect())
     assert got == [
@@ -57,7 +51,7 @@ def test_monthly_files_are_read_by_their_own_header(spark, scratch):
         ("RJ", 2019, 2, "ETLSIH.ST_RJ_2019_2_t.csv")
     ]
     # A file with a header and no rows is present in the folder though no row names it.
-    _write_month(folder, "ETLSIH.ST_RJ_2019_4_t.csv", columns, [])
+    write_admission_csv(folder, "ETLSIH.ST_RJ_2019_4_t.csv", columns, [])
     listed = missing_files(spark, folder, ["RJ"], [2019], [1, 2, 3, 4])
     assert [r.mes for r in listed.collect()] == [2]
 

@@ -49,3 +49,35 @@ def test_running_counts_follow_late_files(spark, scratch):
     stream_yearly_counts(spark, source, out, ckpt, NATIONWIDE, available_now=True).awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == [("330455", 2016, "Rio", 1), ("330455", 2019, "Rio", 2)]
+
+
+def test_csv_stream_binds_columns_by_each_header_and_survives_a_restart(spark, scratch):
+    import time
+
+    from roadhealth.schemas import ADMISSION_COLUMN_NAMES
+    from roadhealth.streaming import read_streamed_admissions, stream_load_admission_csv
+    from tests.helpers import write_admission_csv
+
+    landing, silver, ckpt = (os.path.join(scratch, p) for p in ("landing", "silver", "ckpt"))
+    os.makedirs(landing)
+    columns = ["n_aih"] + list(ADMISSION_COLUMN_NAMES)
+    blank = {c.lower(): None for c in columns}
+
+    def row(n, mun, diag):
+        return dict(blank, n_aih=n, int_muncod=mun, int_munnome="X", ano_cmpt=2019, mes_cmpt="1", diagsec1=diag)
+
+    write_admission_csv(landing, "ETLSIH.ST_RJ_2019_1_t.csv", columns, [row(1, 330455, "V01"), row(2, 330455, "W01")])
+    # This file lists its columns in reverse order and upper case.
+    write_admission_csv(landing, "ETLSIH.ST_SP_2019_1_t.csv", [c.upper() for c in reversed(columns)], [row(3, 355030, "V10")])
+    query = stream_load_admission_csv(
+        spark, landing, silver, ckpt, NATIONWIDE, interval="0 seconds", max_files_per_trigger=1
+    )
+    deadline = time.time() + 120
+    while query.lastProgress is None and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    write_admission_csv(landing, "ETLSIH.ST_SP_2015_2_t.csv", columns, [row(4, 355030, "V20")])
+    for _ in range(2):
+        stream_load_admission_csv(spark, landing, silver, ckpt, NATIONWIDE, available_now=True).awaitTermination()
+    got = sorted((r.uf, r.int_MUNCOD, r.DIAGSEC1) for r in read_streamed_admissions(spark, silver).collect())
+    assert got == [("RJ", 330455, "V01"), ("SP", 355030, "V10"), ("SP", 355030, "V20")]
