@@ -133,8 +133,3 @@ def filter_diagnosis(
 ) -> DataFrame:
     """Land-transport admissions: the code starts with ``prefix`` but not ``excluded_prefix``."""
     return df.where(land_transport(F.col(col), prefix, excluded_prefix))
-
-
-def true_or_false(cond: Column) -> Column:
-    """A predicate with null read as false."""
-    return F.coalesce(cond, F.lit(False))

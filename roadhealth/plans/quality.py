@@ -77,11 +77,6 @@ def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, held
 
 
-def quarantined_rows(raw: DataFrame) -> DataFrame:
-    """n_aih, source_file and reason of every quarantined raw row, repeats kept."""
-    return split_quarantine(raw)[1].select("n_aih", "source_file", "reason")
-
-
 def _series_keys(counts: DataFrame, rates: DataFrame, years) -> DataFrame:
     count_names = [BASE_SERIES] + [s for s, _ in COUNT_MEASURES]
     rate_names = [s for s, _ in RATE_MEASURES]

@@ -36,18 +36,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write under the configured shared folder and return the folder."""
-    root = checkpoint_root(spark)
-    try:
-        current = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        current = None
-    if not current:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/roadhealth/{name}-{uuid.uuid4().hex[:12]}"
