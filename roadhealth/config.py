@@ -45,6 +45,20 @@ class JobConfig:
     excluded_prefix: str = "V9"
     broadcast_max_rows: int = 5_000_000
 
+    def __post_init__(self) -> None:
+        if self.states is not None:
+            unknown = sorted(set(self.states) - set(ALL_STATES))
+            if unknown:
+                raise ValueError(f"unknown states {unknown}; states are two-letter codes such as 'SP'")
+        if any(not 1 <= int(m) <= 12 for m in self.months):
+            raise ValueError(f"months must lie in 1-12, got {list(self.months)}")
+        if self.municipalities is not None:
+            bad = [c for c in self.municipalities if not isinstance(c, int) or c <= 0]
+            if bad:
+                raise ValueError(f"municipality codes must be positive integers, got {bad}")
+        if self.broadcast_max_rows < 0:
+            raise ValueError("broadcast_max_rows must not be negative")
+
     @property
     def state_list(self) -> tuple[str, ...]:
         return ALL_STATES if self.states is None else tuple(self.states)
