@@ -12,6 +12,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
@@ -24,7 +31,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and _is_local(spark):
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
