@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadhealth.functions.arithmetic import percent_ratio, safe_ratio
-from roadhealth.functions.keys import to_text
+from roadhealth.functions.keys import drop_check_digit, to_text
+from roadhealth.operators.joins import bounded_broadcast
 
 _MONEY = "decimal(20,2)"
 
@@ -109,3 +110,49 @@ def admissions_by_age_sex(admissions: DataFrame) -> DataFrame:
     )
     total = F.sum("TOTAL_INTERNACOES").over(Window.partitionBy("cod_sih", "ano"))
     return counts.withColumn("PARTICIPACAO", percent_ratio(F.col("TOTAL_INTERNACOES"), total))
+
+
+def state_admission_rates(
+    admissions: DataFrame, fleet: DataFrame, max_rows: int = 5_000_000
+) -> DataFrame:
+    """Land-transport admissions per 100,000 inhabitants per state and year.
+
+    A municipality's state and population come from the fleet table (one row per code and year). The
+    population of a state-year is the sum over its municipalities with a known population; the
+    admissions of a state-year are those of the same municipality-years, so every counted admission has
+    its population in the denominator. One row per state-year of the fleet table with a known population;
+    ``TOTAL_INTERNACOES`` is 0 where no admission was counted. Admissions are counted per municipality
+    and year before they meet the fleet table, which is broadcast after a size check.
+    """
+    places = (
+        fleet.where(F.col("codigo_ibge").isNotNull() & F.col("ano").isNotNull())
+        .dropDuplicates(["codigo_ibge", "ano"])
+        .where(F.col("UF").isNotNull() & F.col("Populacao").isNotNull())
+        .select(
+            drop_check_digit(F.col("codigo_ibge")).alias("cod_sih"),
+            "ano",
+            F.col("UF").alias("uf"),
+            "Populacao",
+        )
+    )
+    population = places.groupBy("uf", "ano").agg(F.sum("Populacao").alias("POPULACAO"))
+    counted = (
+        admissions.select(to_text(F.col("int_MUNCOD")).alias("cod_sih"), F.col("ANO_CMPT").alias("ano"))
+        .where(F.col("cod_sih").isNotNull() & F.col("ano").isNotNull())
+        .groupBy("cod_sih", "ano")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_state = (
+        counted.join(bounded_broadcast(places.select("cod_sih", "ano", "uf"), max_rows), ["cod_sih", "ano"])
+        .groupBy("uf", "ano")
+        .agg(F.sum("n").alias("n"))
+    )
+    out = population.join(per_state, ["uf", "ano"], "left")
+    total = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    return out.select(
+        "uf",
+        "ano",
+        total.alias("TOTAL_INTERNACOES"),
+        F.col("POPULACAO").cast("long").alias("POPULACAO"),
+        (safe_ratio(total, F.col("POPULACAO")) * F.lit(100_000.0)).alias("TAXA_100K"),
+    )

@@ -418,3 +418,8 @@ def works_investment_vs_casualties(spark: SparkSession, tables_dir: str) -> Data
     return works_impact.works_investment_vs_casualties(
         _works(spark, tables_dir), _accidents(spark, tables_dir)
     )
+
+
+def state_admission_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land-transport admissions per 100,000 inhabitants per state and year."""
+    return burden.state_admission_rates(_national_admissions(spark, tables_dir), _fleet(spark, tables_dir))
