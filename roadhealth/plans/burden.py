@@ -156,3 +156,45 @@ def state_admission_rates(
         F.col("POPULACAO").cast("long").alias("POPULACAO"),
         (safe_ratio(total, F.col("POPULACAO")) * F.lit(100_000.0)).alias("TAXA_100K"),
     )
+
+
+# ICD-10 V20-V29: motorcycle rider injured in a transport accident.
+MOTORCYCLIST_PREFIX = "V2"
+
+
+def motorcycle_share_vs_motorcyclist_admissions(
+    admissions: DataFrame, fleet: DataFrame, max_rows: int = 5_000_000
+) -> DataFrame:
+    """Share of motorcyclists among land-transport admissions beside the share of motorcycles in the fleet.
+
+    Per (cod_sih, ano) of the admissions: ``TOTAL_INTERNACOES``, ``INTERNACOES_MOTOCICLISTAS`` (secondary
+    diagnosis V20-V29), ``TAXA_MOTOCICLISTAS`` (their percentage) and ``TAXA_MOTOCICLETAS_FROTA``, the
+    percentage of motorcycles in the municipality's fleet that year (null without a fleet row with both
+    figures). Admissions are counted before the join; the fleet side is broadcast after a size check.
+    """
+    counted = (
+        admissions.select(
+            to_text(F.col("int_MUNCOD")).alias("cod_sih"),
+            F.col("ANO_CMPT").alias("ano"),
+            F.coalesce(F.col("DIAGSEC1").startswith(MOTORCYCLIST_PREFIX), F.lit(False)).alias("moto"),
+        )
+        .where(F.col("cod_sih").isNotNull() & F.col("ano").isNotNull())
+        .groupBy("cod_sih", "ano")
+        .agg(F.count(F.lit(1)).alias("TOTAL_INTERNACOES"), F.count_if("moto").alias("INTERNACOES_MOTOCICLISTAS"))
+    )
+    vehicles = (
+        fleet.where(F.col("codigo_ibge").isNotNull() & F.col("ano").isNotNull())
+        .dropDuplicates(["codigo_ibge", "ano"])
+        .where(F.col("MOTOCICLETA").isNotNull() & F.col("TOTAL_VEICULOS").isNotNull())
+        .groupBy(drop_check_digit(F.col("codigo_ibge")).alias("cod_sih"), "ano")
+        .agg(F.sum("MOTOCICLETA").alias("motos"), F.sum("TOTAL_VEICULOS").alias("vehicles"))
+    )
+    out = counted.join(bounded_broadcast(vehicles, max_rows), ["cod_sih", "ano"], "left")
+    return out.select(
+        "cod_sih",
+        "ano",
+        "TOTAL_INTERNACOES",
+        F.col("INTERNACOES_MOTOCICLISTAS").cast("long").alias("INTERNACOES_MOTOCICLISTAS"),
+        percent_ratio(F.col("INTERNACOES_MOTOCICLISTAS"), F.col("TOTAL_INTERNACOES")).alias("TAXA_MOTOCICLISTAS"),
+        percent_ratio(F.col("motos"), F.col("vehicles")).alias("TAXA_MOTOCICLETAS_FROTA"),
+    )

@@ -423,3 +423,10 @@ def works_investment_vs_casualties(spark: SparkSession, tables_dir: str) -> Data
 def state_admission_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land-transport admissions per 100,000 inhabitants per state and year."""
     return burden.state_admission_rates(_national_admissions(spark, tables_dir), _fleet(spark, tables_dir))
+
+
+def motorcycle_share_vs_motorcyclist_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Motorcyclists' share of land-transport admissions beside motorcycles' share of the fleet."""
+    return burden.motorcycle_share_vs_motorcyclist_admissions(
+        _national_admissions(spark, tables_dir), _fleet(spark, tables_dir)
+    )
