@@ -105,6 +105,22 @@ def admissions_vs_works_national(spark: SparkSession, tables_dir: str) -> DataFr
     return admissions_vs_works(spark, tables_dir, NATIONWIDE)
 
 
+def join_accidents_fleet(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Enriched accident rows paired with fleet rows of equal code, year and name (default three)."""
+    enriched = loaders.enrich_accidents(_accidents(spark, tables_dir), _series(spark, tables_dir), cfg)
+    fleet = loaders.select_fleet(_fleet(spark, tables_dir), cfg)
+    return reports.join_accidents_fleet(
+        conform.conform_accidents(enriched), fleet, max_rows=cfg.broadcast_max_rows
+    )
+
+
+def join_yearly_counts(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Yearly admission counts beside works finished in the same year (default three)."""
+    adm = conform.conform_admissions(loaders.select_admissions(_admissions(spark, tables_dir), cfg))
+    works = conform.conform_works(loaders.select_works(_works(spark, tables_dir), cfg))
+    return reports.join_yearly_counts(adm, works, max_rows=cfg.broadcast_max_rows)
+
+
 # Nationwide analytics -----------------------------------------------------------------------------
 
 
