@@ -101,8 +101,16 @@ def upsert_latest_versions(raw_batch: DataFrame, silver_path: str) -> None:
     if not groups:
         return
     incoming = batch_versions(raw_batch)
-    existing = parquet_scan(spark, silver_path, VERSIONS).where(in_list("aih_group", groups))
-    merged = materialize(_merge(existing, incoming), "versions-merge")
+    try:
+        stored = spark.read.schema(VERSIONS).parquet(silver_path)
+    except Exception:
+        stored = None
+    if stored is None:
+        # A new table: nothing to merge with and nothing being replaced.
+        merged = incoming
+    else:
+        existing = stored.where(in_list("aih_group", groups))
+        merged = materialize(_merge(existing, incoming), "versions-merge")
     (
         merged.hint("rebalance", "aih_group")
         .write.mode("overwrite")
