@@ -7,10 +7,11 @@ row-level and counted joins of admissions with the fleet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadhealth.functions.arithmetic import add_measures, percent_ratio
+from roadhealth.functions.arithmetic import add_measures, percent_ratio, safe_ratio
+from roadhealth.functions.files import file_state
 from roadhealth.functions.keys import drop_check_digit, float_code_to_key, float_year_to_text, to_text
 from roadhealth.operators.aggregates import count_by, sum_by
 from roadhealth.operators.joins import bounded_broadcast
@@ -142,3 +143,54 @@ def count_admissions_with_fleet(
     return sum_by(
         pairs, ["int_MUNNOME", "ano", "TOTAL_VEICULOS", "Populacao"], "n", "TOTAL_INTERNACOES"
     )
+
+
+def casualties_per_vehicles(accidents: DataFrame, fleet: DataFrame, max_rows: int = _MAX_ROWS) -> DataFrame:
+    """Deaths and injured per 10,000 vehicles per municipality and year, and the yearly change.
+
+    Both sources hold copies of a municipality-year at most; one row of each is kept. They are paired on
+    the 7-digit code and year (names play no part), the fleet side broadcast after a size check.
+    ``VARIACAO`` compares ``TAXA_ACIDENTES_10K_VEICULOS`` with the previous year present, carrying the
+    last known rate over a null.
+    """
+    acc = _one_row_per_key(accidents, ["codigo_ibge", "ano"]).select(
+        "codigo_ibge", "ano", "municipio", "total_mortes", "total_feridos"
+    )
+    flt = _one_row_per_key(fleet, ["codigo_ibge", "ano"]).select(
+        F.col("codigo_ibge").alias("f_cod"), F.col("ano").alias("f_ano"), "TOTAL_VEICULOS"
+    )
+    pairs = acc.join(
+        bounded_broadcast(flt, max_rows),
+        (F.col("codigo_ibge") == F.col("f_cod")) & (F.col("ano") == F.col("f_ano")),
+    )
+    casualties = add_measures(F.col("total_mortes"), F.col("total_feridos"))
+    rows = pairs.select(
+        "codigo_ibge",
+        "ano",
+        "municipio",
+        "TOTAL_VEICULOS",
+        casualties.alias("TOTAL_DE_ACIDENTES"),
+        (safe_ratio(F.col("total_mortes"), F.col("TOTAL_VEICULOS")) * F.lit(10_000.0)).alias(
+            "TAXA_MORTES_10K_VEICULOS"
+        ),
+        (safe_ratio(casualties, F.col("TOTAL_VEICULOS")) * F.lit(10_000.0)).alias(
+            "TAXA_ACIDENTES_10K_VEICULOS"
+        ),
+    )
+    return pct_change(rows, "TAXA_ACIDENTES_10K_VEICULOS", ["codigo_ibge"], ["ano"], "VARIACAO")
+
+
+def admissions_by_weekday(admissions: DataFrame) -> DataFrame:
+    """Land-transport admissions per state of the file, processing year and weekday of admission.
+
+    ``PARTICIPACAO`` is the weekday's share of the state-year's admissions, in percent (an unknown
+    weekday is its own null group, so shares add up to 100).
+    """
+    keyed = admissions.select(
+        file_state(F.col("source_file")).alias("uf"),
+        F.col("ANO_CMPT").alias("ano"),
+        F.col("dia_semana_internacao").alias("dia_semana"),
+    ).where(F.col("uf").isNotNull() & F.col("ano").isNotNull())
+    counts = keyed.groupBy("uf", "ano", "dia_semana").agg(F.count(F.lit(1)).alias("TOTAL_INTERNACOES"))
+    total = F.sum("TOTAL_INTERNACOES").over(Window.partitionBy("uf", "ano"))
+    return counts.withColumn("PARTICIPACAO", percent_ratio(F.col("TOTAL_INTERNACOES"), total))

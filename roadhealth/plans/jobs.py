@@ -172,6 +172,16 @@ def count_admissions_with_fleet(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def casualties_per_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deaths and casualties per 10,000 vehicles per municipality and year, with the yearly change."""
+    return analytics.casualties_per_vehicles(_accidents(spark, tables_dir), _fleet(spark, tables_dir))
+
+
+def admissions_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land-transport admissions per state, year and weekday of admission, with each weekday's share."""
+    return analytics.admissions_by_weekday(_national_admissions(spark, tables_dir))
+
+
 # Filters ------------------------------------------------------------------------------------------
 
 
