@@ -88,3 +88,17 @@ def test_partitioned_sink_replaces_requested_states_whole(spark, scratch):
 
 def test_absent_silver_table_reads_as_no_rows(spark, scratch):
     assert parquet_scan(spark, os.path.join(scratch, "nothing"), SILVER_ADMISSIONS).count() == 0
+
+
+def test_header_fallback_reads_first_lines_with_spark(spark, scratch):
+    from roadhealth.sources.csv import _headers
+
+    folder = os.path.join(scratch, "h")
+    os.makedirs(folder)
+    for name, header in [("a.csv", "x,y"), ("b.csv", "Y,X")]:
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(header + "\n1,2\n3,4\n")
+    paths = spark.createDataFrame([(f"file://{folder}/a.csv",), (f"file://{folder}/b.csv",)], "path string")
+    for use_arrow in (True, False):
+        got = sorted((os.path.basename(p), h) for p, h in _headers(spark, paths, "UTF-8", use_arrow))
+        assert got == [("a.csv", "x,y"), ("b.csv", "Y,X")]
