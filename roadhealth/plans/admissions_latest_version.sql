@@ -9,5 +9,6 @@ r AS (
             count(DISTINCT source_file) OVER (PARTITION BY n_aih) AS n_versions
   FROM t
 )
-SELECT n_aih, source_file, file_mtime, ANO_CMPT, MES_CMPT, int_MUNCOD, val_tot, def_cobranca, n_versions
+SELECT n_aih, source_file, file_mtime AT TIME ZONE 'UTC' AS file_mtime, ANO_CMPT, MES_CMPT, int_MUNCOD, val_tot,
+       def_cobranca, n_versions
 FROM r WHERE rk = 1
