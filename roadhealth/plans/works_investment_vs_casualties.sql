@@ -11,7 +11,7 @@ done AS (
   FROM p GROUP BY 1, 2
 ),
 acc AS (
-  SELECT substr(CAST(codigo_ibge AS VARCHAR), 1, length(CAST(codigo_ibge AS VARCHAR)) - 1) AS cod_sih, ano, sum(total_mortes + total_feridos) AS casualties
+  SELECT substr(CAST(codigo_ibge AS VARCHAR), 1, length(CAST(codigo_ibge AS VARCHAR)) - 1) AS cod_sih, ano, CAST(sum(total_mortes + total_feridos) AS BIGINT) AS casualties
   FROM (SELECT DISTINCT ON (codigo_ibge, ano) * FROM traffic_accidents WHERE codigo_ibge IS NOT NULL AND ano IS NOT NULL)
   GROUP BY 1, 2
 )
