@@ -64,3 +64,22 @@ def assert_same(spark_df, expected: tuple[list[str], list[tuple]]) -> None:
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
         assert x == y, f"first differing row:\n spark  {x}\n duckdb {y}"
+
+
+# Spark type names of the DuckDB types the expected-result SQL produces.
+SPARK_TYPE_OF = {
+    "BIGINT": "bigint",
+    "VARCHAR": "string",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+    "TIMESTAMP": "timestamp",
+    "INTEGER": "int",
+}
+
+
+def duckdb_types(tables_dir: str, sql: str) -> list[str]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    return [SPARK_TYPE_OF.get(str(t), str(t)) for t in con.sql(sql).types]
