@@ -86,13 +86,12 @@ def _merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def upsert_latest_versions(raw_batch: DataFrame, silver_path: str) -> None:
     """Merge one batch of raw admission rows into the latest-version table at ``silver_path``.
 
-    Only the ``aih_group`` partitions that the batch touches are read and rewritten, clustered by group
-    with Spark's rebalance hint, so that adaptive execution writes a large group with several tasks and
-    small groups with few; the touched groups
-    come from a scan of the admission number alone (their count is bounded by states times years). The
-    merged rows
-    are written to a staging table in the shared checkpoint folder first, so the final write does not
-    read the partitions it replaces.
+    Only the ``aih_group`` partitions that the batch touches are read and rewritten; the touched groups
+    come from a scan of the admission number alone (their count is bounded by states times years). When
+    the table already exists, the merged rows are written to a staging table in the shared checkpoint
+    folder first, so that the final write does not read the partitions it replaces. The final write is
+    clustered by group with Spark's rebalance hint, so adaptive execution writes a large group with
+    several tasks and small groups with few.
     """
     spark = raw_batch.sparkSession
     group = F.floor(F.col("n_aih") / F.lit(1_000_000_000)).cast("long")
