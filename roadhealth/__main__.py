@@ -47,8 +47,15 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--tables", required=True, help="folder with one Parquet dataset per table")
     job.add_argument("--out", required=True, help="folder for the result")
 
+    for command in (run, job):
+        command.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
+
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"roadhealth-{args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"roadhealth-{args.command}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
 
     if args.command == "run":
         cfg = DEFAULT.nationwide() if args.nationwide else DEFAULT

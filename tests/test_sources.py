@@ -31,6 +31,7 @@ def test_csv_scan_keeps_accented_names_and_unknown_columns(spark, scratch):
 
 
 def test_monthly_files_are_read_by_their_own_header(spark, scratch):
+    # The admission rows written below are made up for the test.
     folder = os.path.join(scratch, "ETLSIH")
     os.makedirs(folder)
     columns = ["n_aih"] + list(ADMISSION_COLUMN_NAMES)
@@ -67,6 +68,7 @@ def test_parquet_union_scan_aligns_names_and_types(spark, scratch):
 
 
 def _silver_rows(spark, states):
+    """Made-up silver admission rows, one per listed state."""
     names = [f.name for f in SILVER_ADMISSIONS.fields]
     rows = [tuple({"int_MUNCOD": 1, "ANO_CMPT": 2019, "uf": uf}.get(n) for n in names) for uf in states]
     return spark.createDataFrame(rows, SILVER_ADMISSIONS)
