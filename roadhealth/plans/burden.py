@@ -198,3 +198,23 @@ def motorcycle_share_vs_motorcyclist_admissions(
         percent_ratio(F.col("INTERNACOES_MOTOCICLISTAS"), F.col("TOTAL_INTERNACOES")).alias("TAXA_MOTOCICLISTAS"),
         percent_ratio(F.col("motos"), F.col("vehicles")).alias("TAXA_MOTOCICLETAS_FROTA"),
     )
+
+
+def admissions_by_admission_type(admissions: DataFrame) -> DataFrame:
+    """Land-transport admissions per municipality, year and admission character (urgent, elective, ...).
+
+    Per (cod_sih, ano, carater_internacao): ``TOTAL_INTERNACOES``, in-hospital deaths ``OBITOS`` and
+    ``PARTICIPACAO``, the character's share of the municipality-year's admissions in percent (an
+    unknown character is its own null group, so shares add up to 100).
+    """
+    keyed = admissions.select(
+        to_text(F.col("int_MUNCOD")).alias("cod_sih"),
+        F.col("ANO_CMPT").alias("ano"),
+        F.col("def_car_int").alias("carater_internacao"),
+        F.coalesce(F.col("def_morte") == "Sim", F.lit(False)).alias("died"),
+    ).dropna(subset=["cod_sih", "ano"])
+    counts = keyed.groupBy("cod_sih", "ano", "carater_internacao").agg(
+        F.count(F.lit(1)).alias("TOTAL_INTERNACOES"), F.count_if("died").cast("long").alias("OBITOS")
+    )
+    total = F.sum("TOTAL_INTERNACOES").over(Window.partitionBy("cod_sih", "ano"))
+    return counts.withColumn("PARTICIPACAO", percent_ratio(F.col("TOTAL_INTERNACOES"), total))
