@@ -218,3 +218,36 @@ def admissions_by_admission_type(admissions: DataFrame) -> DataFrame:
     )
     total = F.sum("TOTAL_INTERNACOES").over(Window.partitionBy("cod_sih", "ano"))
     return counts.withColumn("PARTICIPACAO", percent_ratio(F.col("TOTAL_INTERNACOES"), total))
+
+
+def admissions_by_outcome(admissions: DataFrame) -> DataFrame:
+    """Land-transport admissions per municipality, year and discharge reason (discharged, moved, died).
+
+    Per (cod_sih, ano, desfecho) where ``desfecho`` is ``def_cobranca``: ``TOTAL_INTERNACOES``,
+    ``PERMANENCIA_MEDIA`` (mean known stay in days, as in ``admission_length_of_stay``) and
+    ``PARTICIPACAO``, the reason's share of the municipality-year's admissions in percent (an unknown
+    reason is its own null group).
+    """
+    start = F.try_to_date(F.col("DT_INTER"), "yyyyMMdd")
+    end = F.try_to_date(F.col("DT_SAIDA"), "yyyyMMdd")
+    days = F.datediff(end, start)
+    keyed = admissions.select(
+        to_text(F.col("int_MUNCOD")).alias("cod_sih"),
+        F.col("ANO_CMPT").alias("ano"),
+        F.col("def_cobranca").alias("desfecho"),
+        F.when(days >= 0, days).cast("long").alias("stay"),
+    ).dropna(subset=["cod_sih", "ano"])
+    counts = keyed.groupBy("cod_sih", "ano", "desfecho").agg(
+        F.count(F.lit(1)).alias("TOTAL_INTERNACOES"),
+        F.sum("stay").alias("days"),
+        F.count("stay").alias("known"),
+    )
+    total = F.sum("TOTAL_INTERNACOES").over(Window.partitionBy("cod_sih", "ano"))
+    return counts.select(
+        "cod_sih",
+        "ano",
+        "desfecho",
+        "TOTAL_INTERNACOES",
+        safe_ratio(F.col("days"), F.col("known")).alias("PERMANENCIA_MEDIA"),
+        percent_ratio(F.col("TOTAL_INTERNACOES"), total).alias("PARTICIPACAO"),
+    )

@@ -461,3 +461,8 @@ def motorcycle_share_vs_motorcyclist_admissions(spark: SparkSession, tables_dir:
 def admissions_by_admission_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land-transport admissions per municipality, year and admission character, with deaths and shares."""
     return burden.admissions_by_admission_type(_national_admissions(spark, tables_dir))
+
+
+def admissions_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land-transport admissions per municipality, year and discharge reason, with stay and share."""
+    return burden.admissions_by_outcome(_national_admissions(spark, tables_dir))
