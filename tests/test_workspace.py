@@ -12,5 +12,7 @@ def test_run_folders_are_fresh_and_under_the_checkpoint_folder(spark):
 def test_materialize_returns_the_same_rows_from_a_written_table(spark):
     df = spark.createDataFrame([(1, "a"), (2, None), (2, None)], "k int, v string")
     out = materialize(df.where("k > 0"), "test")
-    assert sorted(tuple(r) for r in out.collect(), key=str) == sorted([(1, "a"), (2, None), (2, None)], key=str)
-    assert "Scan parquet" in out._jdf.queryExecution().executedPlan().toString() or "FileScan" in out._jdf.queryExecution().executedPlan().toString()
+    rows = sorted((tuple(r) for r in out.collect()), key=str)
+    assert rows == sorted([(1, "a"), (2, None), (2, None)], key=str)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "LocalTableScan" not in plan
