@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadhealth.llm.near_duplicates import near_duplicate_groups
 from roadhealth.llm.quality import quality_verdicts
+from roadhealth.llm.repeats import repeated_passages
 from roadhealth.llm.secrets import BASE_KINDS, scan_secrets, span_list
 from roadhealth.llm.sharding import hilbert_shards
 from roadhealth.llm.text import text_or_empty
@@ -57,3 +59,15 @@ def curve_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the number of its 5-word shingles and the smallest document it is linked with."""
+    groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return groups.select("doc_id", F.col("n_ngrams").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the number of words that repeat 50-word passages of earlier ones, and a digest of the rest."""
+    cut = repeated_passages(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.lower(F.hex("kept_digest")).alias("kept_sha256"), "removed")
