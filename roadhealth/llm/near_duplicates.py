@@ -138,7 +138,7 @@ def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
 
 
 def _count_shared(fragment: pa.Table) -> pa.Table:
-    """Per n-gram set the number of its n-grams in this fragment that another set holds too."""
+    """One row per n-gram of this fragment that several sets hold and set that holds it, plus the credits."""
     token, owner = _joined(fragment["tokens"], np.uint64), _joined(fragment["owners"], np.uint64)
     order = np.lexsort((owner, token))
     token, owner = token[order], owner[order]
@@ -146,9 +146,9 @@ def _count_shared(fragment: pa.Table) -> pa.Table:
     fresh[1:] = (token[1:] != token[:-1]) | (owner[1:] != owner[:-1])
     token, owner = token[fresh], owner[fresh]
     shared, _ = _shared(token)
-    sets, counts = np.unique(owner[shared & (owner != 0)], return_counts=True)
+    sets = owner[shared & (owner != 0)]
+    counts = np.concatenate([np.ones(len(sets), np.int64), _joined(fragment["credits"], np.int64)])
     sets = np.concatenate([sets, _joined(fragment["credited"], np.uint64)])
-    counts = np.concatenate([counts, _joined(fragment["credits"], np.int64)])
     return pa.table({"print": _signed(sets), "shared": pa.array(counts, pa.int64())})
 
 
@@ -166,8 +166,8 @@ def _ngrams(documents: DataFrame, width: int) -> DataFrame:
     return documents.select("key", "text").mapInArrow(expand, f"key {kind}, ngrams array<long>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose Jaccard similarity reaches ``percent``, from overlaps summed over the fragments."""
+def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each pair's overlap, summed over the fragments, and whether its Jaccard similarity reaches ``percent``."""
     parts = sets.select("key", "size", F.explode("fragments").alias("f")).select("key", "size", "f.part", "f.ngrams")
     left = parts.toDF("a", "size_a", "part", "ngrams_a")
     right = parts.toDF("b", "size_b", "part", "ngrams_b")
@@ -177,8 +177,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .join(right, ["b", "part"])
         .groupBy("a", "b", "size_a", "size_b")
         .agg(overlap)
-        .filter(100 * F.col("overlap") >= percent * (F.col("size_a") + F.col("size_b") - F.col("overlap")))
-        .select("a", "b")
+        .withColumn("linked", 100 * F.col("overlap") >= percent * (F.col("size_a") + F.col("size_b") - F.col("overlap")))
+        .select("a", "b", "overlap", "linked")
     )
 
 
@@ -216,8 +216,9 @@ def _candidates(documents: DataFrame, digests: DataFrame, width: int, percent: i
         .withColumn("reach", _reach(F.col("size"), F.size("shared"), percent))
         .withColumn("front", F.slice("shared", F.lit(1), (F.size("shared") - needed + 1).cast("int")))
         .withColumn("ngrams", F.transform("shared", lambda s: s["ngram"]))
+        .withColumn("inner", F.size("shared") - F.ceil(2 * percent * F.col("size") / (100 + percent)) + 1)
         .select(
-            "key", "size", "reach", F.transform("front", lambda s: s["ngram"]).alias("front"),
+            "key", "size", "reach", "inner", F.size("shared").alias("shared"), F.transform("front", lambda s: s["ngram"]).alias("front"),
             F.array(*[_fragment(part) for part in range(OVERLAP_FRAGMENTS)]).alias("fragments"),
         )
     )
@@ -235,6 +236,19 @@ def _feasible() -> Column:
     return (F.col("size_a") <= F.col("reach_b")) & (F.col("size_b") <= F.col("reach_a"))
 
 
+def _front_meets() -> Column:
+    """The smaller of two linked documents shares more of itself, so a shorter front of it holds a common n-gram."""
+    return F.when(F.struct("size_a", "key_a") < F.struct("size_b", "key_b"), F.col("inner_a")).otherwise(F.col("inner_b"))
+
+
+def _pivot_allows(percent: int) -> Column:
+    """Whether two documents that met the same hub can overlap enough: within the hub's n-grams, and outside them."""
+    inside = F.least("pivot_a.overlap", "pivot_b.overlap")
+    outside = F.least(F.col("shared_a") - F.col("pivot_a.overlap"), F.col("shared_b") - F.col("pivot_b.overlap"))
+    enough = (100 + percent) * (inside + outside) >= percent * (F.col("size_a") + F.col("size_b"))
+    return F.when(F.col("pivot_a.hub") == F.col("pivot_b.hub"), enough).otherwise(F.lit(True))
+
+
 def near_duplicate_groups(
     documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75
 ) -> DataFrame:
@@ -248,7 +262,9 @@ def near_duplicate_groups(
     documents = documents.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
     digests = materialize(_digests(documents, width), "digests")
     sets = materialize(_candidates(documents, digests, width, percent), "sets")
-    front = sets.select("key", "size", "reach", F.explode("front").alias("ngram"))
+    front = sets.select("key", "size", "reach", "inner", "shared", F.posexplode("front").alias("place", "ngram")).select(
+        "key", "size", "reach", (F.col("place") < F.col("inner")).alias("inner"), "shared", "ngram"
+    )
 
     # First every document meets one hub per n-gram: the one with the most n-grams in common with others.
     hubs = front.groupBy("ngram").agg(F.max_by(F.struct("key", "size", "reach"), F.struct(F.col("reach") - F.col("size"), "key")).alias("hub"))
@@ -259,12 +275,16 @@ def near_duplicate_groups(
         .filter((F.col("a") != F.col("b")) & _feasible())
         .select("a", "b").distinct()
     )
-    links = materialize(_linked(spokes, sets, percent), "links")
+    met = materialize(_overlaps(spokes, sets, percent), "links")
+    links = met.filter("linked").select("a", "b")
     groups = connected_components(links)
+    pivots = met.groupBy(F.col("a").alias("key")).agg(F.max(F.struct("overlap", F.col("b").alias("hub"))).alias("pivot"))
 
     # What is left are pairs between groups: each smaller group of an n-gram against all others there.
     labelled = materialize(
-        front.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key")),
+        front.join(groups.withColumnRenamed("node", "key"), "key", "left")
+        .join(pivots, "key", "left")
+        .withColumn("component", F.coalesce("component", "key")),
         "fronts",
     )
     largest = (
@@ -275,13 +295,19 @@ def near_duplicate_groups(
         .filter("groups > 1")
     )
     mixed = labelled.join(largest, "ngram").filter(F.col("reach") >= F.col("least"))
-    names = ["ngram", "key", "size", "reach", "component", "main"]
-    left = mixed.filter("component <> main").select(names).toDF("ngram", "a", "size_a", "reach_a", "group_a", "main")
-    right = mixed.select(names[:-1]).toDF("ngram", "b", "size_b", "reach_b", "group_b")
-    once = (F.col("group_b") == F.col("main")) | (F.col("a") < F.col("b"))
-    between = left.join(right, "ngram").filter((F.col("group_a") != F.col("group_b")) & once & _feasible())
-    more = materialize(_linked(between.select("a", "b").distinct(), sets, percent), "links")
-    groups = connected_components(links.union(more))
+    names = ["key", "size", "reach", "inner", "shared", "pivot", "component"]
+    left = mixed.filter("component <> main").select("ngram", "main", *[F.col(n).alias(f"{n}_a") for n in names])
+    right = mixed.select("ngram", *[F.col(n).alias(f"{n}_b") for n in names])
+    between = (
+        left.join(right, "ngram")
+        .filter(F.col("component_a") != F.col("component_b"))
+        .filter((F.col("component_b") == F.col("main")) | (F.col("key_a") < F.col("key_b")))
+        .filter(_feasible() & _front_meets() & _pivot_allows(percent))
+        .select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
+        .distinct()
+    )
+    more = materialize(_overlaps(between, sets, percent), "links")
+    groups = connected_components(links.union(more.filter("linked").select("a", "b")))
 
     firsts = digests.filter("size > 0").groupBy("print", "print2").agg(F.min("key").alias("first"))
     components = firsts.join(groups, F.col("first") == F.col("node"), "left").select(
