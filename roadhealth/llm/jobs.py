@@ -6,18 +6,26 @@ its docstring.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadhealth.llm.licences import find_licences, known_digests
+from roadhealth.llm.maxscore import quantised, top_k
+from roadhealth.llm.mixing import cyclic_targets, mix_to_targets
 from roadhealth.llm.near_duplicates import near_duplicate_groups
+from roadhealth.llm.packing import pack, tokenize_pieces
 from roadhealth.llm.quality import quality_verdicts
 from roadhealth.llm.repeats import repeated_passages
 from roadhealth.llm.secrets import BASE_KINDS, scan_secrets, span_list
 from roadhealth.llm.sharding import hilbert_shards
-from roadhealth.llm.text import text_or_empty
+from roadhealth.llm.text import count_words, text_or_empty
 from roadhealth.sources import read_table
+from roadhealth.workspace import materialize
 
 SHARDS = 16
+SEQUENCE_TOKENS = 2048
 
 
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,3 +79,48 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the number of words that repeat 50-word passages of earlier ones, and a digest of the rest."""
     cut = repeated_passages(read_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.lower(F.hex("kept_digest")).alias("kept_sha256"), "removed")
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the words that a mix of 150% of the corpus takes, sources weighing 5, 2 and 1 in turn."""
+    documents = read_table(spark, tables_dir, "documents")
+    return source_mix(documents).withColumnRenamed("key", "doc_id")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document's token pieces in sequences of at most 2048 tokens.
+
+    Uses the tokenizer file ``word_bpe_49k.json`` in the folder that the environment variable
+    ``TOKENIZER_DIR`` names on the driver.
+    """
+    return packed_pieces(read_table(spark, tables_dir, "documents"))
+
+
+def source_mix(documents: DataFrame) -> DataFrame:
+    """The production mix: weights 5, 2, 1 over the sources in order, 150% of all words, no document over twice."""
+    sizes = materialize(
+        documents.select(F.col("doc_id").alias("key"), "source", count_words(F.col("text")).alias("size"), F.lit(1.0).alias("prior")),
+        "sizes",
+    )
+    return mix_to_targets(sizes, cyclic_targets(sizes, (5, 2, 1), share=1.5, cap=2.0), cap=2.0)
+
+
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """The production packing, with a checksum in place of each piece's token ids."""
+    tokenizer = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    pieces = tokenize_pieces(documents, tokenizer, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(materialize(pieces, "pieces"), ["doc_id", "piece"], SEQUENCE_TOKENS)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 best matches, by inner product of the vectors times 256, of every 50th vector."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), quantised("embedding").alias("vector")
+    )
+    found = top_k(vectors, F.col("id") % 50 == 0, k=5)
+    return found.select("query_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias("vec_id"), "score")
+
+
+def licence_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the licence it is, and the licence notices that stand in it as paragraphs or lines."""
+    return find_licences(read_table(spark, tables_dir, "documents"), known_digests(spark))

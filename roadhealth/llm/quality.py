@@ -103,6 +103,9 @@ def _measures(documents: DataFrame, key: str, text: str) -> DataFrame:
             F.size(F.filter("words", lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
         )
     )
+    # A filter on the verdict must see finished counts: pushed below them, it would repeat their work for every
+    # word. Filters are not moved below a row number.
+    counted = counted.withColumn("_row", F.monotonically_increasing_id()).filter("_row >= 0")
     per_word = F.greatest(F.col("n_words"), F.lit(1))
     return counted.withColumns(
         {

@@ -172,6 +172,18 @@ def mask_live(text: Column, spans: Column, mask: str = MASK) -> Column:
     return F.when(F.size(live) > 0, spliced).otherwise(text)
 
 
+def mask_live_secrets(documents: DataFrame, owner: Column, repository: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``documents`` with live-looking credentials masked in the text; every row and column stays.
+
+    Rows that repeat a key must be equal. Only the documents with a live-looking credential are joined.
+    """
+    found = scan_secrets(documents, owner, repository, key, text)
+    leaks = found.filter(F.exists("spans", lambda s: s["live"])).select(F.col(key).alias("_key"), "spans").dropDuplicates(["_key"])
+    marked = documents.join(leaks, F.col(key) == F.col("_key"), "left")
+    masked = F.when(F.col("spans").isNull(), F.col(text)).otherwise(mask_live(F.col(text), F.col("spans")))
+    return marked.withColumn(text, masked).select(*documents.columns)
+
+
 def span_list(spans: Column) -> Column:
     """``kind:start:end`` of every span, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
