@@ -48,8 +48,9 @@ MASK = "[SECRET]"
 
 def _spans_of(text: Column, kind: SecretKind, rank: int) -> Column:
     """The kind's matches as an array of structs, offsets in code points."""
-    # The lazy lead-in before each match gives the match's place: leads and matches add up to offsets.
-    located = f"(?s)(.*?)({kind.pattern})"
+    # The lazy lead-in before each match gives the match's place: leads and matches add up to offsets. \G ties
+    # each lead-in to the end of the last match; else the text after the last one is searched from every start.
+    located = rf"(?s)\G(.*?)({kind.pattern})"
     leads = F.regexp_extract_all(text, F.lit(located), F.lit(1))
     matches = F.regexp_extract_all(text, F.lit(located), F.lit(2))
     pairs = F.arrays_zip(leads.alias("lead"), matches.alias("match"))
