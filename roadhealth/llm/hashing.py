@@ -53,10 +53,12 @@ def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _run_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Polynomial hash of ``values[start:end]`` for every pair, independent of where the run lies."""
+    if not len(values):
+        return np.zeros(len(starts), dtype=np.uint64)
     up, down = _powers(base, len(values))
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * up, out=sums[1:])
-    return (sums[ends] - sums[starts]) * down[np.minimum(starts, max(len(values) - 1, 0))]
+    return (sums[ends] - sums[starts]) * down[np.minimum(starts, len(values) - 1)]
 
 
 class WordHashes:
