@@ -70,9 +70,9 @@ def widen_series(
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows (and a bounded byte size); stops counting early."""
+    """Whether ``df`` holds at most ``max_rows`` rows (and a bounded byte size)."""
     limit = min(max_rows, _MAX_BROADCAST_BYTES // _row_bytes(df.schema))
-    return df.limit(limit + 1).count() <= limit
+    return df.count() <= limit
 
 
 def broadcast_if(df: DataFrame, ok: bool) -> DataFrame:

@@ -14,10 +14,51 @@ from pyspark.sql import functions as F
 from roadhealth.functions.arithmetic import percent_ratio, safe_ratio
 from roadhealth.functions.keys import drop_check_digit, to_text
 from roadhealth.operators.joins import bounded_broadcast
+from roadhealth.sources.files import tag_files
 
 _MONEY = "decimal(20,2)"
 
 
+def admission_costs_by_age(admissions: DataFrame) -> DataFrame:
+    """Per (uf, ano, def_idade_pub): admissions, total and mean cost, and the band's share of the state's cost.
+
+    The age band is the source's own; admissions without one form a group, so that no cost is lost.
+    """
+    bands = tag_files(admissions).groupBy(F.col("file_uf").alias("uf"), F.col("ANO_CMPT").alias("ano"), "def_idade_pub").agg(
+        F.count(F.lit(1)).alias("TOTAL_INTERNACOES"),
+        F.sum(F.col("val_tot").cast(_MONEY)).alias("total"),
+        F.count("val_tot").alias("with_cost"),
+    )
+    total = F.col("total").cast("double")
+    state_total = F.sum("total").over(Window.partitionBy("uf", "ano")).cast("double")
+    return bands.select(
+        "uf", "ano", "def_idade_pub", "TOTAL_INTERNACOES", total.alias("CUSTO_TOTAL"),
+        F.try_divide(total, "with_cost").alias("CUSTO_MEDIO"), F.try_divide(total, state_total).alias("PERCENTUAL_CUSTO"),
+    )
+
+
+def casualty_hotspots(accidents: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Per (UF, codigo_ibge) casualties per 100 inhabitants over all years, and the rank within the state.
+
+    A year counts when both sources know its casualties and population; rows delivered twice count once,
+    and equal rates share a rank.
+    """
+    keys = ["codigo_ibge", "ano"]
+    casualties = accidents.dropDuplicates(keys).select(*keys, "UF", (F.col("total_mortes") + F.col("total_feridos")).alias("casualties"))
+    people = fleet.dropDuplicates(keys).select(*keys, "Populacao")
+    rates = (
+        casualties.join(people, keys).dropna(subset=["casualties", "Populacao"])
+        .groupBy("UF", "codigo_ibge")
+        .agg(F.count(F.lit(1)).alias("n_anos"), F.sum("casualties").alias("TOTAL_DE_ACIDENTES"), F.sum("Populacao").alias("people"))
+        .withColumn("TAXA_ACIDENTES_POPULACAO", F.try_divide("TOTAL_DE_ACIDENTES", "people") * 100)
+    )
+    place = F.rank().over(Window.partitionBy("UF").orderBy(F.desc_nulls_last("TAXA_ACIDENTES_POPULACAO")))
+    return rates.select(
+        "UF", "codigo_ibge", "n_anos", "TOTAL_DE_ACIDENTES", "TAXA_ACIDENTES_POPULACAO",
+        F.when(F.col("TAXA_ACIDENTES_POPULACAO").isNotNull(), place).cast("long").alias("posicao"),
+    )
+
+
 def admission_costs(admissions: DataFrame) -> DataFrame:
     """Per (cod_sih, ano, int_MUNNOME), null keys dropped: admissions, total, mean and intensive-care
     cost, in-hospital deaths and deaths per 100 admissions.

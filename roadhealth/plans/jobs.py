@@ -407,17 +407,16 @@ def reload_admission_states(
     states: tuple[str, ...] = ("RJ", "SP"),
     silver_root: str | None = None,
 ) -> DataFrame:
-    """Reload some states of an existing silver admission table from all files, twice.
+    """Reload some states of an existing silver admission table from all files.
 
     The table first holds the national load of the files landed by ``cutoff``. Reloading ``states``
     replaces each of them whole (emptying a state that now yields no rows) and leaves the other states
-    as they were; the second reload changes nothing.
+    as they were.
     """
     path = f"{_silver(spark, silver_root)}/admissions"
     raw = _admissions(spark, tables_dir)
     loaders.load_admissions(raw.where(F.col("file_mtime") <= F.lit(cutoff)), path, NATIONWIDE)
-    for _ in range(2):
-        loaders.load_admissions(raw, path, NATIONWIDE.with_(states=tuple(states)))
+    loaders.load_admissions(raw, path, NATIONWIDE.with_(states=tuple(states)))
     return loaders.read_silver_admissions(spark, path)
 
 
@@ -429,6 +428,16 @@ def admission_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return burden.admission_costs(_national_admissions(spark, tables_dir))
 
 
+def admission_costs_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of land-transport admissions per state, year and age band, nationwide."""
+    return burden.admission_costs_by_age(_national_admissions(spark, tables_dir))
+
+
+def casualty_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state's municipalities ranked by road casualties per inhabitant over all years."""
+    return burden.casualty_hotspots(_accidents(spark, tables_dir), _fleet(spark, tables_dir))
+
+
 def admission_length_of_stay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days in hospital of land-transport admissions per municipality and year, nationwide."""
     return burden.admission_length_of_stay(_national_admissions(spark, tables_dir))

@@ -10,37 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadhealth.operators.joins import broadcast_if, fits_broadcast
 from roadhealth.operators.sets import union_all
 from roadhealth.schemas import BASE_SERIES, COUNT_MEASURES, RATE_MEASURES
 from roadhealth.sources.files import tag_files
-from roadhealth.workspace import materialize
 
-_MAX_ROWS = 5_000_000
-
-
-def duplicate_admission_rows(raw: DataFrame, max_rows: int = _MAX_ROWS) -> DataFrame:
+def duplicate_admission_rows(raw: DataFrame) -> DataFrame:
     """Groups of identical raw rows (nulls equal to nulls) with at least two members.
 
-    Grouping every row by all of its columns would shuffle the whole table, long free-text columns
-    included. Identical rows share their admission number and a hash of all their columns, so the
-    narrow pair (number, hash) is counted first (partially aggregated); only rows whose pair occurs
-    twice or more are then grouped by all columns, which keeps the result exact even if two different rows had the
-    same hash. The candidate pairs are written to the shared checkpoint folder and broadcast when few;
-    otherwise every row is grouped by all columns.
+    Rows are told apart by their number, their file and 128 bits of hash over all columns and over which of
+    them are null, so one narrow aggregation does at any size and no long free text is shuffled.
     """
     cols = [F.col(f"`{c}`") for c in raw.columns]
-    hashed = raw.withColumn("row_hash", F.xxhash64(*cols))
-    keys = ["n_aih", "row_hash"]
-    candidates = (
-        hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select(*keys)
+    nulls = [c.isNull() for c in cols]
+    hashed = raw.select(
+        "n_aih",
+        "source_file",
+        F.xxhash64(*cols, *nulls).alias("hash"),
+        F.xxhash64(F.lit("row"), *nulls, *reversed(cols)).alias("check"),
     )
-    candidates = materialize(candidates, "duplicate-candidates")
-    if fits_broadcast(candidates, max_rows):
-        rows = hashed.join(broadcast_if(candidates, True), keys, "left_semi").drop("row_hash")
-    else:
-        rows = raw
-    groups = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    groups = hashed.groupBy("n_aih", "source_file", "hash", "check").agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2).select("n_aih", "source_file", "copies")
 
 

@@ -14,13 +14,14 @@ and year of the number), and an upsert rewrites only the groups that its batch t
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadhealth.functions.files import file_month, file_year
 from roadhealth.operators.filters import in_list
-from roadhealth.sources.parquet import parquet_scan
+from roadhealth.sources.parquet import is_missing_path, parquet_scan
 from roadhealth.workspace import materialize
 
 PAYLOAD = ("ANO_CMPT", "MES_CMPT", "int_MUNCOD", "val_tot", "def_cobranca")
@@ -102,7 +103,9 @@ def upsert_latest_versions(raw_batch: DataFrame, silver_path: str) -> None:
     incoming = batch_versions(raw_batch)
     try:
         stored = spark.read.schema(VERSIONS).parquet(silver_path)
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         stored = None
     if stored is None:
         # A new table: nothing to merge with and nothing being replaced.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,13 +16,18 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _NUMERIC = _INTEGRAL + (T.FloatType, T.DoubleType, T.DecimalType)
 
 
+def is_missing_path(error: Exception) -> bool:
+    """Whether Spark failed because there is nothing at the path, and not because it could not read it."""
+    return isinstance(error, AnalysisException) and error.getCondition() == "PATH_NOT_FOUND"
+
+
 def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A silver table; with ``schema`` an absent or empty table reads as no rows instead of failing."""
+    """A silver table; with ``schema`` an absent table reads as no rows; any other read error is raised."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
         return reader.parquet(path)
-    except Exception:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or not is_missing_path(error):
             raise
         return spark.createDataFrame([], schema)
 

@@ -4,6 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
+import pytest
+from pyspark.sql import types as T
 from roadhealth.schemas import ADMISSION_COLUMN_NAMES
 from roadhealth.sources import (
     csv_scan,
@@ -104,3 +106,20 @@ def test_header_fallback_reads_first_lines_with_spark(spark, scratch):
     for use_arrow in (True, False):
         got = sorted((os.path.basename(p), h) for p, h in _headers(spark, paths, "UTF-8", use_arrow))
         assert got == [("a.csv", "x,y"), ("b.csv", "Y,X")]
+
+
+def test_whole_numbers_written_as_floats_are_read(spark):
+    from roadhealth.sources.csv import _typed
+
+    df = spark.createDataFrame([("330455.0",), ("330455",), ("30.5",), ("",), (None,)], "v string")
+    read = df.select(_typed(F.col("v"), T.LongType()).alias("v")).collect()
+    assert [r.v for r in read] == [330455, 330455, None, None, None]
+
+
+def test_only_a_missing_table_reads_as_empty(spark, scratch):
+    from roadhealth.sources.parquet import parquet_scan
+
+    schema = T.StructType([T.StructField("k", T.LongType())])
+    assert parquet_scan(spark, f"{scratch}/absent", schema).count() == 0
+    with pytest.raises(Exception, match="unreadable"):
+        parquet_scan(spark, "unreadable://store/table", schema)
