@@ -19,12 +19,21 @@ from roadhealth.llm.ordering import with_positions
 from roadhealth.llm.text import text_or_empty
 
 #: Words whose token ids a task remembers; beyond it the memory starts afresh.
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 500_000
+#: New words handed to the tokenizer together; one call for each would cost more than the words.
+_WORDS_AT_ONCE = 2_000
 _SLICE_CHARS = 2_000_000
 #: Nodes searched for one filling before the best one so far is taken.
 _SEARCH_NODES = 2_000
 
 
+def _core(word: bytes) -> tuple[bytes, bytes]:
+    """The word without a closing full stop or comma, ASCII words in lower case as the tokenizer has them."""
+    mark = word[-1:] if word[-1:] in (b".", b",") and word[-2:-1].isalnum() else b""
+    core = word[:-1] if mark else word
+    return (core.lower() if core.isalnum() else core), mark
+
+
 class _WordTokens:
     """Token ids of texts, looked up word by word: this tokenizer never joins tokens across white space."""
 
@@ -42,9 +51,16 @@ class _WordTokens:
         new = words.difference(self._known)
         if len(self._known) + len(new) > _KNOWN_WORDS:
             self._known, new = {}, words
-        new = list(new)
-        for word, found in zip(new, self._tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False), strict=True):
-            self._known[word] = np.asarray(found.ids, dtype="<u4").tobytes()
+        # Most new words are known ones with another case or a full stop or comma, which is a token of its own.
+        parts = {word: _core(word) for word in new}
+        cores = list({core for core, _ in parts.values()}.difference(self._known).union((b".", b",")))
+        for at in range(0, len(cores), _WORDS_AT_ONCE):
+            group = cores[at : at + _WORDS_AT_ONCE]
+            found = self._tokenizer.encode([w.decode() for w in group], is_pretokenized=True, add_special_tokens=False)
+            ids = np.asarray(found.ids, dtype="<u4")
+            cuts = np.searchsorted(np.asarray(found.word_ids, dtype=np.int64), np.arange(len(group) + 1)).tolist()
+            self._known.update((w, ids[cuts[i] : cuts[i + 1]].tobytes()) for i, w in enumerate(group))
+        self._known.update((w, self._known[core] + (self._known[mark] if mark else b"")) for w, (core, mark) in parts.items())
         for own in split:
             yield b"".join(map(self._known.__getitem__, own))
 
