@@ -2,11 +2,12 @@
 
 The order of all n-grams is cut into fragments. Overlaps are counted in each fragment by itself and
 summed per pair of documents, so neither a long document nor a hot n-gram has to meet its partner whole in
-one task. Before that, three exact bounds thin out the work:
+one task. Before that, exact bounds thin out the work:
 
 * documents with equal n-gram sets are one document from the start;
 * a document can only link to others if enough of the n-grams at the front of its order occur elsewhere;
-* pairs are only formed over the rarest n-grams of both, and not within a group that is already linked.
+* pairs are only formed over the rarest n-grams of both, not within a group that is already linked, and only
+  if small bitmaps of both leave room for enough n-grams in common.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from roadhealth.workspace import materialize
 FRAGMENT_NGRAMS = 1_000_000
 #: Fragments of the n-gram order in which the overlap of a pair is counted.
 OVERLAP_FRAGMENTS = 4
+#: 64-bit words of the parity bitmap that bounds how many n-grams two documents can share.
+BITMAP_WORDS = 8
 #: Share of its n-grams by which a document's front exceeds what a link needs at least.
 FRONT_MARGIN = 0.1
 
@@ -220,6 +223,7 @@ def _candidates(documents: DataFrame, digests: DataFrame, width: int, percent: i
         .select(
             "key", "size", "reach", "inner", F.size("shared").alias("shared"), F.transform("front", lambda s: s["ngram"]).alias("front"),
             F.array(*[_fragment(part) for part in range(OVERLAP_FRAGMENTS)]).alias("fragments"),
+            F.struct(*[_parities(word).alias(f"w{word}") for word in range(BITMAP_WORDS)]).alias("bitmap"),
         )
     )
 
@@ -232,6 +236,22 @@ def _fragment(part: int) -> Column:
     )
 
 
+def _parities(word: int) -> Column:
+    """One word of a bitmap whose bits tell whether an odd number of the document's n-grams fall on them."""
+    own = F.filter("ngrams", lambda g: F.shiftrightunsigned(g, 6).bitwiseAND(BITMAP_WORDS - 1) == word)
+    bit = F.transform(own, lambda g: F.call_function("shiftleft", F.lit(1).cast("long"), g.bitwiseAND(63).cast("int")))
+    return F.reduce(bit, F.lit(0).cast("long"), lambda bits, b: bits.bitwiseXOR(b))
+
+
+def _bitmaps_allow(percent: int) -> Column:
+    """Whether two documents can share enough: every bit that differs stands for an n-gram only one of them has."""
+    differing = sum(
+        (F.bit_count(F.col(f"bitmap_a.w{w}").bitwiseXOR(F.col(f"bitmap_b.w{w}"))) for w in range(BITMAP_WORDS)), F.lit(0)
+    )
+    most = F.col("shared_a") + F.col("shared_b") - differing
+    return (100 + percent) * most >= 2 * percent * (F.col("size_a") + F.col("size_b"))
+
+
 def _feasible() -> Column:
     return (F.col("size_a") <= F.col("reach_b")) & (F.col("size_b") <= F.col("reach_a"))
 
@@ -241,14 +261,6 @@ def _front_meets() -> Column:
     return F.when(F.struct("size_a", "key_a") < F.struct("size_b", "key_b"), F.col("inner_a")).otherwise(F.col("inner_b"))
 
 
-def _pivot_allows(percent: int) -> Column:
-    """Whether two documents that met the same hub can overlap enough: within the hub's n-grams, and outside them."""
-    inside = F.least("pivot_a.overlap", "pivot_b.overlap")
-    outside = F.least(F.col("shared_a") - F.col("pivot_a.overlap"), F.col("shared_b") - F.col("pivot_b.overlap"))
-    enough = (100 + percent) * (inside + outside) >= percent * (F.col("size_a") + F.col("size_b"))
-    return F.when(F.col("pivot_a.hub") == F.col("pivot_b.hub"), enough).otherwise(F.lit(True))
-
-
 def near_duplicate_groups(
     documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75
 ) -> DataFrame:
@@ -262,8 +274,8 @@ def near_duplicate_groups(
     documents = documents.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
     digests = materialize(_digests(documents, width), "digests")
     sets = materialize(_candidates(documents, digests, width, percent), "sets")
-    front = sets.select("key", "size", "reach", "inner", "shared", F.posexplode("front").alias("place", "ngram")).select(
-        "key", "size", "reach", (F.col("place") < F.col("inner")).alias("inner"), "shared", "ngram"
+    front = sets.select("key", "size", "reach", "inner", "shared", "bitmap", F.posexplode("front").alias("place", "ngram")).select(
+        "key", "size", "reach", (F.col("place") < F.col("inner")).alias("inner"), "shared", "bitmap", "ngram"
     )
 
     # First every document meets one hub per n-gram: the one with the most n-grams in common with others.
@@ -278,12 +290,10 @@ def near_duplicate_groups(
     met = materialize(_overlaps(spokes, sets, percent), "links")
     links = met.filter("linked").select("a", "b")
     groups = connected_components(links)
-    pivots = met.groupBy(F.col("a").alias("key")).agg(F.max(F.struct("overlap", F.col("b").alias("hub"))).alias("pivot"))
 
     # What is left are pairs between groups: each smaller group of an n-gram against all others there.
     labelled = materialize(
         front.join(groups.withColumnRenamed("node", "key"), "key", "left")
-        .join(pivots, "key", "left")
         .withColumn("component", F.coalesce("component", "key")),
         "fronts",
     )
@@ -295,14 +305,14 @@ def near_duplicate_groups(
         .filter("groups > 1")
     )
     mixed = labelled.join(largest, "ngram").filter(F.col("reach") >= F.col("least"))
-    names = ["key", "size", "reach", "inner", "shared", "pivot", "component"]
+    names = ["key", "size", "reach", "inner", "shared", "bitmap", "component"]
     left = mixed.filter("component <> main").select("ngram", "main", *[F.col(n).alias(f"{n}_a") for n in names])
     right = mixed.select("ngram", *[F.col(n).alias(f"{n}_b") for n in names])
     between = (
         left.join(right, "ngram")
         .filter(F.col("component_a") != F.col("component_b"))
         .filter((F.col("component_b") == F.col("main")) | (F.col("key_a") < F.col("key_b")))
-        .filter(_feasible() & _front_meets() & _pivot_allows(percent))
+        .filter(_feasible() & _front_meets() & _bitmaps_allow(percent))
         .select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
         .distinct()
     )
