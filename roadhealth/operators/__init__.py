@@ -2,7 +2,6 @@
 
 from roadhealth.operators.aggregates import count_by, sum_by
 from roadhealth.operators.filters import (
-    drop_columns,
     filter_diagnosis,
     filter_municipalities,
     filter_years,
@@ -10,15 +9,8 @@ from roadhealth.operators.filters import (
     rename_columns,
     require_columns,
     select_columns,
-    select_measures,
-)
-from roadhealth.operators.joins import (
-    bounded_broadcast,
-    broadcast_if,
-    fits_broadcast,
-    join_dimension,
-    widen_series,
 )
+from roadhealth.operators.joins import bounded_broadcast, broadcast_if, fits_broadcast, widen_series
 from roadhealth.operators.sets import union_all
 from roadhealth.operators.sorts import sort_by_keys
 from roadhealth.operators.windows import pct_change
@@ -27,18 +19,15 @@ __all__ = [
     "bounded_broadcast",
     "broadcast_if",
     "count_by",
-    "drop_columns",
     "filter_diagnosis",
     "filter_municipalities",
     "filter_years",
     "fits_broadcast",
-    "join_dimension",
     "parse_codes",
     "pct_change",
     "rename_columns",
     "require_columns",
     "select_columns",
-    "select_measures",
     "sort_by_keys",
     "sum_by",
     "union_all",

@@ -67,21 +67,6 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed({found[k]: v for k, v in mapping.items() if k in found})
 
 
-def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    return df.drop(*names)
-
-
-def select_measures(base: DataFrame, measures: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
-    """All columns of ``base`` followed by ``value`` of each joined frame under its alias.
-
-    ``measures`` holds (frame alias, value column, output name) triples of frames already joined to
-    ``base``.
-    """
-    return base.select(
-        "base.*", *[F.col(f"{alias}.{value}").alias(name) for alias, value, name in measures]
-    )
-
-
 def parse_codes(codes: Iterable[object]) -> list[int]:
     """Municipality codes given as integers, floats or decimal text, as integers.
 

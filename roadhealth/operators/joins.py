@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,24 +29,10 @@ def _row_bytes(schema: T.StructType) -> int:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` if it holds at most ``max_rows`` rows (and a bounded byte size), else ``df``.
-
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a large input.
-    """
+    """``broadcast(df)`` if it holds at most ``max_rows`` rows (and a bounded byte size), else ``df``."""
     return broadcast_if(df, fits_broadcast(df, max_rows))
 
 
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: Sequence[str] | Column,
-    how: str = "inner",
-    max_rows: int = 5_000_000,
-) -> DataFrame:
-    """Join a fact table with a dimension, broadcasting the dimension when its size allows."""
-    return fact.join(bounded_broadcast(dim, max_rows), on=on, how=how)
-
-
 def widen_series(
     base: DataFrame,
     sides: Sequence[tuple[str, DataFrame]],

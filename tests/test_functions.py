@@ -85,25 +85,12 @@ def test_widen_series_holes_and_repeats(spark):
     assert rows == [(1, 7), (1, 8), (2, None)]
 
 
-def test_select_measures_keeps_base_columns_and_aliases_values(spark):
-    from pyspark.sql import functions as F
-
-    from roadhealth.operators import select_measures
-
-    base = spark.createDataFrame([(1, 2010, 5)], "cod int, periodo int, valor int").alias("base")
-    side = spark.createDataFrame([(1, 2010, 7)], "cod int, periodo int, valor int").alias("s1")
-    joined = base.join(side, (F.col("base.cod") == F.col("s1.cod")) & (F.col("base.periodo") == F.col("s1.periodo")), "left")
-    out = select_measures(joined, [("s1", "valor", "total_mulheres")])
-    assert out.columns == ["cod", "periodo", "valor", "total_mulheres"]
-    assert tuple(out.first()) == (1, 2010, 5, 7)
-
-
-def test_join_dimension_and_drop_columns(spark):
-    from roadhealth.operators import drop_columns, join_dimension
+def test_join_gives_the_same_rows_on_both_sides_of_the_broadcast_bound(spark):
+    from roadhealth.operators import bounded_broadcast
 
     fact = spark.createDataFrame([("330455", 2019, "a"), ("330455", 2019, "b"), ("999999", 2019, "c")], "cod_sih string, ano int, n string")
     dim = spark.createDataFrame([("330455", 2019, 10)], "cod_sih string, ano int, v int")
     for bound in (0, 10):
-        out = drop_columns(join_dimension(fact, dim, ["cod_sih", "ano"], max_rows=bound), ["ano"])
+        out = fact.join(bounded_broadcast(dim, bound), ["cod_sih", "ano"]).drop("ano")
         assert out.columns == ["cod_sih", "n", "v"]
         assert sorted(r.n for r in out.collect()) == ["a", "b"]
