@@ -71,20 +71,46 @@ def test_word_hashes_do_not_depend_on_place():
     assert words[2][0] == words[2][2] == words[0][1] and words[1] == []
 
 
-def test_near_duplicates_match_brute_force(documents, texts):
+def _linked_groups(texts):
+    """Per text the size of its set of 5-word n-grams and the smallest text that it reaches over links."""
     sets = {}
     for i, text in texts.items():
         words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in _words(text)]
         sets[i] = {tuple(words[k : k + 5]) for k in range(len(words) - 4)} or ({tuple(words)} if words else set())
+    links = [(a, b) for a in sets for b in sets if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     group = {i: i for i in sets}
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
-    found = {r.doc_id: (r.n_ngrams, r.component) for r in near_duplicate_groups(documents).collect()}
-    assert found == {i: (len(sets[i]), group[i]) for i in sets}
-    assert group[1] == 0 and group[2] != 0
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+        if group == before:
+            break
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def _found_groups(documents):
+    return {r.doc_id: (r.n_ngrams, r.component) for r in near_duplicate_groups(documents).collect()}
+
+
+def test_near_duplicates_match_brute_force(documents, texts):
+    expected = _linked_groups(texts)
+    assert _found_groups(documents) == expected
+    assert expected[1][1] == 0 and expected[2][1] != 0
+
+
+def test_near_duplicates_close_to_the_threshold(spark):
+    """Copies edited so that many pairs lie just above or below the threshold, and groups join through few links."""
+    texts, rng = {}, np.random.default_rng(5)
+    for family, length in enumerate([40, 150, 400, 1500]):
+        base = _prose(10 + family, length)
+        for _ in range(40):
+            copy = list(base)
+            for at in rng.integers(0, length, int(rng.uniform(0.005, 0.05) * length) + 1):
+                copy[at] = f"e{rng.integers(0, 10**6)}"
+            texts[len(texts)] = " ".join(copy)
+    expected = _linked_groups(texts)
+    assert 8 < len({component for _, component in expected.values()}) < len(texts) - 8
+    assert _found_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == expected
 
 
 def test_repeated_passages_match_brute_force(documents, texts):
