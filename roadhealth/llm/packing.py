@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,10 @@ from pyspark.sql import functions as F
 from roadhealth.llm.ordering import with_positions
 from roadhealth.llm.text import text_or_empty
 
-#: Words whose token ids a task remembers; beyond it the memory starts afresh.
-_KNOWN_WORDS = 500_000
+#: Words whose token ids a Python worker remembers, at about 200 bytes each; beyond it the memory starts afresh.
+_KNOWN_WORDS = 1_500_000
+#: Symbols that, in a row at the end of a word, are split off it together.
+_CLOSING = b".,;:!?#*$%&|"
 #: New words handed to the tokenizer together; one call for each would cost more than the words.
 _WORDS_AT_ONCE = 2_000
 _SLICE_CHARS = 2_000_000
@@ -27,11 +31,16 @@ _SLICE_CHARS = 2_000_000
 _SEARCH_NODES = 2_000
 
 
-def _core(word: bytes) -> tuple[bytes, bytes]:
-    """The word without a closing full stop or comma, ASCII words in lower case as the tokenizer has them."""
-    mark = word[-1:] if word[-1:] in (b".", b",") and word[-2:-1].isalnum() else b""
-    core = word[:-1] if mark else word
-    return (core.lower() if core.isalnum() else core), mark
+def _parts(word: bytes) -> tuple[bytes, bytes, bool]:
+    """The word in lower case, the symbols that close it, and whether the rest is Latin letters alone.
+
+    Other words stay whole: case and accents may change how the tokenizer splits them.
+    """
+    stem = word.rstrip(_CLOSING)
+    core = stem.decode().lower()
+    if core.isalpha() and max(core) < "\u0250":
+        return core.encode(), word[len(stem) :], True
+    return word, b"", False
 
 
 class _WordTokens:
@@ -39,11 +48,33 @@ class _WordTokens:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
+        # Lower-case letters need no normalising and no splitting pattern, which cost more than the merges.
+        self._letters = Tokenizer(self._tokenizer.model)
+        self._letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        vocabulary, ending = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
+        self._closes_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._closes_word[[i for token, i in vocabulary.items() if token.endswith(ending)]] = True
         self._known: dict[bytes, bytes] = {}
 
+    def _learn(self, words: list[bytes], letters: bool) -> None:
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            group = words[at : at + _WORDS_AT_ONCE]
+            if letters:
+                found = self._letters.encode_batch_fast([b" ".join(group).decode()], add_special_tokens=False)[0]
+                ids = np.asarray(found.ids, dtype="<u4")
+                cuts = [0, *(np.flatnonzero(self._closes_word[ids]) + 1).tolist()]
+            else:
+                found = self._tokenizer.encode([w.decode() for w in group], is_pretokenized=True, add_special_tokens=False)
+                ids = np.asarray(found.ids, dtype="<u4")
+                cuts = np.searchsorted(np.asarray(found.word_ids, dtype=np.int64), np.arange(len(group) + 1)).tolist()
+            packed = ids.tobytes()
+            self._known.update((w, packed[4 * a : 4 * b]) for w, (a, b) in zip(group, pairwise(cuts), strict=True))
+
     def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         split = [t.encode().split() for t in texts]
@@ -51,20 +82,23 @@ class _WordTokens:
         new = words.difference(self._known)
         if len(self._known) + len(new) > _KNOWN_WORDS:
             self._known, new = {}, words
-        # Most new words are known ones with another case or a full stop or comma, which is a token of its own.
-        parts = {word: _core(word) for word in new}
-        cores = list({core for core, _ in parts.values()}.difference(self._known).union((b".", b",")))
-        for at in range(0, len(cores), _WORDS_AT_ONCE):
-            group = cores[at : at + _WORDS_AT_ONCE]
-            found = self._tokenizer.encode([w.decode() for w in group], is_pretokenized=True, add_special_tokens=False)
-            ids = np.asarray(found.ids, dtype="<u4")
-            cuts = np.searchsorted(np.asarray(found.word_ids, dtype=np.int64), np.arange(len(group) + 1)).tolist()
-            self._known.update((w, ids[cuts[i] : cuts[i + 1]].tobytes()) for i, w in enumerate(group))
-        self._known.update((w, self._known[core] + (self._known[mark] if mark else b"")) for w, (core, mark) in parts.items())
+        # Most new words are known ones with another case or closing symbols, which have tokens of their own.
+        parts = {word: _parts(word) for word in new}
+        letters = {core for core, _, plain in parts.values() if plain}
+        others = {core for core, _, plain in parts.values() if not plain} | {marks for _, marks, _ in parts.values() if marks}
+        self._learn(list(letters.difference(self._known)), letters=True)
+        self._learn(list(others.difference(self._known)), letters=False)
+        self._known.update((w, self._known[core] + self._known.get(marks, b"")) for w, (core, marks, _) in parts.items())
         for own in split:
             yield b"".join(map(self._known.__getitem__, own))
 
 
+@lru_cache(maxsize=1)
+def _word_tokens(path: str) -> _WordTokens:
+    """One memory of words for all tasks of a Python worker."""
+    return _WordTokens(path)
+
+
 def tokenize_pieces(
     documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -72,11 +106,11 @@ def tokenize_pieces(
 
     Returns ``key``, ``piece`` (from 0), ``start`` (ids before the piece), ``length`` and ``ids`` (unsigned
     32-bit, little-endian). A null or empty text is the end id alone. ``tokenizer`` is the path of a
-    tokenizer file that every executor can read, for a tokenizer that splits at white space.
+    tokenizer file that every executor can read: byte pairs with word ends, in lower case, split at white space.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _WordTokens(tokenizer)
+        tokens = _word_tokens(tokenizer)
         closing = np.asarray([end_id], dtype="<u4").tobytes()
         for batch in batches:
             texts, first = batch["text"].to_pylist(), 0

@@ -1,6 +1,7 @@
 """The corpus jobs against brute-force versions, on small rows made up for the tests."""
 
 import hashlib
+import os
 import re
 import zlib
 from itertools import pairwise
@@ -8,6 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from roadhealth.llm.chat import escape, fold_events, formatted_chats, parse, render, unescape
 from roadhealth.llm.hashing import slices
@@ -15,7 +17,7 @@ from roadhealth.llm.licences import find_licences, known_digests
 from roadhealth.llm.maxscore import quantised, top_k
 from roadhealth.llm.mixing import cyclic_targets, mix_to_targets, repeat_as_taken
 from roadhealth.llm.near_duplicates import near_duplicate_groups
-from roadhealth.llm.packing import pack, plan_fillings
+from roadhealth.llm.packing import pack, plan_fillings, tokenize_pieces
 from roadhealth.llm.quality import keep_good, quality_verdicts
 from roadhealth.llm.repeats import repeated_passages
 from roadhealth.llm.secrets import mask_live_secrets, scan_secrets, span_list
@@ -238,3 +240,21 @@ def test_checksum_is_that_of_the_text(documents, texts):
 @pytest.mark.parametrize("job", [near_duplicate_groups, repeated_passages, quality_verdicts])
 def test_empty_tables_give_no_rows(empty, job):
     assert job(empty).count() == 0
+
+
+def test_word_by_word_tokens_equal_those_of_the_whole_text(spark):
+    """Odd words made up for the test: accents, digits, symbols in a row, rare letters and white space."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [
+        "Été, été. ÉTÉ!? naïve### naïve,%%% don't a.b, x1². İx, Ⱥb. Ǆ. K, ŉ, ſ. µ, »,",
+        "e\u0301te, a\u00a0b,\u2003c.. .,, , x\x1fy \x85 <| x<|endoftext|>, ;;;:",
+        "", " \n ", "word " * 3000, "w" * 5000,
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ids = {}
+    for r in sorted(tokenize_pieces(rows, path).collect(), key=lambda r: (r.doc_id, r.piece)):
+        ids[r.doc_id] = ids.get(r.doc_id, b"") + bytes(r.ids)
+    whole = Tokenizer.from_file(path)
+    for doc_id, text in enumerate(texts):
+        expected = [*whole.encode(text, add_special_tokens=False).ids, 0]
+        assert np.frombuffer(ids[doc_id], "<u4").tolist() == expected
