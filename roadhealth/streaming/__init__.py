@@ -4,6 +4,7 @@ from roadhealth.streaming.admissions import (
     admission_file_stream,
     incremental_load_admissions,
     read_streamed_admissions,
+    read_yearly_counts,
     stream_load_admission_csv,
     stream_load_admissions,
     stream_yearly_counts,
@@ -13,6 +14,7 @@ __all__ = [
     "admission_file_stream",
     "incremental_load_admissions",
     "read_streamed_admissions",
+    "read_yearly_counts",
     "stream_load_admission_csv",
     "stream_load_admissions",
     "stream_yearly_counts",

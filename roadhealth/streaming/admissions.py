@@ -9,6 +9,8 @@ where it left off without losing or repeating a file.
   partitioned by the file's state. The Parquet file sink commits each micro-batch in its own metadata
   log, and readers of the table see committed batches only, so a batch retried after a failure is
   written once.
+  A table and its checkpoint folder belong together: the log knows batches by the checkpoint's numbers, so
+  a new checkpoint needs a new table. Batch loads, which replace whole states, keep a table of their own.
 * ``incremental_load_admissions`` is the same load run as a batch job: it processes the files that
   landed since the last run and stops.
 * ``stream_yearly_counts`` keeps the admission counts per municipality and year current; a late file
@@ -22,19 +24,22 @@ headers may order and spell their columns differently, are loaded by ``stream_lo
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadhealth.config import NATIONWIDE, JobConfig
+from roadhealth.functions.files import file_name_of_path, file_state
 from roadhealth.plans.analytics import admissions_per_municipality_year
 from roadhealth.plans.loaders import land_transport_rows, select_admissions
-from roadhealth.schemas import RAW_ADMISSIONS, SILVER_ADMISSIONS
+from roadhealth.schemas import ADMISSION_COLUMN_NAMES, RAW_ADMISSIONS, SILVER_ADMISSIONS, SOURCE_FILE
 from roadhealth.sources.csv import read_admission_csv_files
 
 
-# The fixed schema of Spark's binary-file source; only ``path`` is read.
+# The fixed schema of Spark's binary-file source; file contents are not read.
 _BINARY_FILE = T.StructType(
     [
         T.StructField("path", T.StringType(), False),
@@ -119,7 +124,8 @@ def stream_yearly_counts(
 ) -> StreamingQuery:
     """Start maintaining admission counts per (cod_sih, ano, int_MUNNOME) as files land.
 
-    Each micro-batch replaces the table at ``counts_path`` with the complete running counts.
+    Each micro-batch writes the complete running counts as a new version under ``counts_path`` and then
+    publishes it, so ``read_yearly_counts`` always finds a whole table. Earlier versions stay.
     """
     rows = land_transport_rows(
         admission_file_stream(spark, landing, max_files_per_trigger=max_files_per_trigger), cfg
@@ -127,7 +133,10 @@ def stream_yearly_counts(
     counts = admissions_per_municipality_year(rows)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").option("compression", "snappy").parquet(counts_path)
+        version = time.time_ns()
+        batch.write.option("compression", "snappy").parquet(f"{counts_path}/versions/{version}")
+        published = batch.sparkSession.range(version, version + 1, 1, 1).toDF("version")
+        published.write.mode("append").parquet(f"{counts_path}/published")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -137,6 +146,12 @@ def stream_yearly_counts(
     return _trigger(writer, available_now, interval).start()
 
 
+def read_yearly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The latest counts published by ``stream_yearly_counts``."""
+    latest = spark.read.schema("version long").parquet(f"{counts_path}/published").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{counts_path}/versions/{latest}")
+
+
 def stream_load_admission_csv(
     spark: SparkSession,
     landing: str,
@@ -154,9 +169,10 @@ def stream_load_admission_csv(
     A CSV stream would bind every file's columns by position, so this stream only discovers new files
     (the binary-file source, reading paths and not contents) and each micro-batch reads its files with
     ``read_admission_csv_files``, which binds columns by each file's own header. The selected rows go
-    to the silver table partitioned by ``uf`` and by ``load_batch``, the micro-batch id: a micro-batch
-    run again after a failure holds the same files and overwrites its own partitions, so no row is
-    written twice. ``read_streamed_admissions`` reads the table without the batch column.
+    to the silver table partitioned by ``uf`` and by ``load_file``, the name of their file. A file read
+    again, after a failure or from a new checkpoint, overwrites its own partition, so no row is lost or
+    written twice; a file that lands again in another folder replaces its earlier rows.
+    ``read_streamed_admissions`` reads the table without the file column.
     """
     reader = (
         spark.readStream.format("binaryFile")
@@ -167,16 +183,19 @@ def stream_load_admission_csv(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    files = reader.load(landing).select("path")
+    files = reader.load(landing).select("path", "modificationTime")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        rows = select_admissions(read_admission_csv_files(spark, batch, sep, encoding), cfg)
+        latest = batch.groupBy(file_name_of_path(F.col("path"))).agg(F.max_by("path", "modificationTime").alias("path"))
+        rows = land_transport_rows(read_admission_csv_files(spark, latest.select("path"), sep, encoding), cfg)
+        source = F.col(SOURCE_FILE)
         (
-            rows.withColumn("load_batch", F.lit(batch_id).cast("long"))
+            rows.select(*ADMISSION_COLUMN_NAMES, file_state(source).alias("uf"), source.alias("load_file"))
+            .hint("rebalance", "load_file")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("compression", "snappy")
-            .partitionBy("uf", "load_batch")
+            .partitionBy("uf", "load_file")
             .parquet(silver_path)
         )
 

@@ -6,7 +6,12 @@ All admission rows below are made up for the test.
 import os
 
 from roadhealth.config import NATIONWIDE
-from roadhealth.streaming import incremental_load_admissions, stream_load_admissions, stream_yearly_counts
+from roadhealth.streaming import (
+    incremental_load_admissions,
+    read_yearly_counts,
+    stream_load_admissions,
+    stream_yearly_counts,
+)
 from tests.helpers import UTC, admission_rows
 
 import datetime as dt
@@ -47,7 +52,7 @@ def test_running_counts_follow_late_files(spark, scratch):
     _rows(spark, 2, "ETLSIH.ST_RJ_2019_2_t.csv").write.parquet(f"{landing}/b")
     _rows(spark, 3, "ETLSIH.ST_RJ_2016_2_t.csv", year=2016).write.parquet(f"{landing}/c")
     stream_yearly_counts(spark, source, out, ckpt, NATIONWIDE, available_now=True).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    got = sorted(tuple(r) for r in read_yearly_counts(spark, out).collect())
     assert got == [("330455", 2016, "Rio", 1), ("330455", 2019, "Rio", 2)]
 
 
@@ -81,3 +86,8 @@ def test_csv_stream_binds_columns_by_each_header_and_survives_a_restart(spark, s
         stream_load_admission_csv(spark, landing, silver, ckpt, NATIONWIDE, available_now=True).awaitTermination()
     got = sorted((r.uf, r.int_MUNCOD, r.DIAGSEC1) for r in read_streamed_admissions(spark, silver).collect())
     assert got == [("RJ", 330455, "V01"), ("SP", 355030, "V10"), ("SP", 355030, "V20")]
+    # A new checkpoint reads every file again; rows are neither lost nor repeated.
+    write_admission_csv(landing, "ETLSIH.ST_RJ_2019_3_t.csv", columns, [row(5, 330455, "V30")])
+    stream_load_admission_csv(spark, landing, silver, f"{ckpt}-new", NATIONWIDE, available_now=True).awaitTermination()
+    got = sorted((r.uf, r.DIAGSEC1) for r in read_streamed_admissions(spark, silver).collect())
+    assert got == [("RJ", "V01"), ("RJ", "V30"), ("SP", "V10"), ("SP", "V20")]
