@@ -27,8 +27,6 @@ _CLOSING = b".,;:!?#*$%&|"
 #: New words handed to the tokenizer together; one call for each would cost more than the words.
 _WORDS_AT_ONCE = 2_000
 _SLICE_CHARS = 2_000_000
-#: Nodes searched for one filling before the best one so far is taken.
-_SEARCH_NODES = 2_000
 
 
 def _parts(word: bytes) -> tuple[bytes, bytes, bool]:
@@ -143,42 +141,28 @@ def tokenize_pieces(
 def best_filling(room: int, counts: np.ndarray) -> list[int]:
     """Lengths, largest first, that fill ``room`` with the least waste; ``counts[n]`` pieces of length n are left.
 
-    Branches take the largest length that fits first, so the first leaf is the best-fit filling. A filling
-    in which one piece could give way to a longer one that fits is dominated and never better. A branch is
-    cut when even its shortest possible waste, given the smallest piece left, does not beat the best.
+    The sums that pieces up to each length can reach are kept as the bits of one number, so the least waste
+    is exact. Of the fillings that reach it, the one with the largest pieces is taken: shorter pieces are
+    easier to place later.
     """
-    lengths = np.flatnonzero(counts[: room + 1])
-    if not len(lengths):
-        return []
-    best: tuple[int, list[int]] = (room, [])
-    nodes = 0
-
-    def search(left: int, longest: int, chosen: list[int]) -> bool:
-        nonlocal best, nodes
-        if left < best[0]:
-            best = (left, list(chosen))
-        nodes += 1
-        if best[0] == 0 or nodes > _SEARCH_NODES:
-            return True
-        if left < lengths[0]:
-            return False
-        fitting = lengths[: np.searchsorted(lengths, min(left, longest), side="right")]
-        for length in fitting[::-1]:
-            if chosen.count(length) >= counts[length]:
-                continue
-            after = left - int(length)
-            # Only pieces up to this length may follow; if none fits, what is left is wasted.
-            if after >= best[0] and after < lengths[0]:
-                continue
-            chosen.append(int(length))
-            done = search(after, int(length), chosen)
-            chosen.pop()
-            if done:
-                return True
-        return False
-
-    search(room, room, [])
-    return best[1]
+    lengths = np.flatnonzero(counts[: room + 1]).tolist()
+    every, reached, by_shorter = (1 << (room + 1)) - 1, 1, []
+    for length in lengths:
+        by_shorter.append(reached)
+        # Groups of 1, 2, 4, ... pieces and a rest make up every number of pieces.
+        left, group = min(int(counts[length]), room // length), 1
+        while left and reached != every:
+            group = min(group, left)
+            reached |= (reached << (group * length)) & every
+            left, group = left - group, 2 * group
+    filled, filling = reached.bit_length() - 1, []
+    for length, shorter in zip(reversed(lengths), reversed(by_shorter), strict=True):
+        pieces = min(int(counts[length]), filled // length)
+        while not shorter >> (filled - pieces * length) & 1:
+            pieces -= 1
+        filling += [length] * pieces
+        filled -= pieces * length
+    return filling
 
 
 def plan_fillings(lengths: dict[int, int], capacity: int) -> list[tuple[int, int, int, int]]:

@@ -17,7 +17,7 @@ from roadhealth.llm.licences import find_licences, known_digests
 from roadhealth.llm.maxscore import quantised, top_k
 from roadhealth.llm.mixing import cyclic_targets, mix_to_targets, repeat_as_taken
 from roadhealth.llm.near_duplicates import near_duplicate_groups
-from roadhealth.llm.packing import pack, plan_fillings, tokenize_pieces
+from roadhealth.llm.packing import best_filling, pack, plan_fillings, tokenize_pieces
 from roadhealth.llm.quality import keep_good, quality_verdicts
 from roadhealth.llm.repeats import repeated_passages
 from roadhealth.llm.secrets import mask_live_secrets, scan_secrets, span_list
@@ -178,6 +178,25 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert plan_fillings({}, 100) == []
 
 
+def test_many_short_pieces_fill_a_long_sequence():
+    runs = plan_fillings({1: 5000}, 2048)
+    assert sum(pieces for _, pieces, _, _ in runs) == 5000
+    assert max(first + pieces for _, pieces, first, _ in runs) == 3
+
+
+def test_a_filling_wastes_as_little_as_possible():
+    rng = np.random.default_rng(8)
+    for _ in range(200):
+        counts = np.zeros(41, dtype=np.int64)
+        np.add.at(counts, rng.integers(3, 41, 8), 1)
+        sums = {0}
+        for length in np.repeat(np.arange(41), counts).tolist():
+            sums |= {s + length for s in sums}
+        filling = best_filling(40, counts)
+        assert sum(filling) == max(s for s in sums if s <= 40)
+        assert all(filling.count(n) <= counts[n] for n in filling)
+
+
 def test_mix_meets_its_targets(spark):
     sizes = np.random.default_rng(6).integers(0, 500, 900)
     rows = [(i, None if i % 3 == 0 else f"s{i % 3}", int(n), 0.5 + i % 4) for i, n in enumerate(sizes)]
