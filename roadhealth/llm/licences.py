@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Sequence
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadhealth.llm.text import text_or_empty
 
-#: Licence texts and the notices that stand in for them, by SPDX name.
-LICENCES = (
+#: Notices that stand in for a licence text, by SPDX name; the texts themselves are the files in ``licence_texts``.
+NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "This project is licensed under the MIT License."),
@@ -21,23 +25,24 @@ LICENCES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    (
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies.\n"
-        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL '
-        "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, "
-        "INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN "
-        "AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR "
-        "PERFORMANCE OF THIS SOFTWARE.",
-    ),
 )
+#: Titles that often precede texts which have none of their own.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", "BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", "BSD License"),
+    "Zlib": ("zlib License", "The zlib License"),
+}
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 #: Spellings that licence texts use interchangeably, as pattern and common form, applied to lower-case text.
 EQUIVALENTS = (
     (r"\blicen[cs]e(d|s)?\b", "license$1"),
     (r"\bversion\s+|\bv\.?\s*(?=\d)", "version "),
     (r"\band/or\b|&", "and"),
     (r"https?://", ""),
+    (r"\bcopyright\s+owner", "copyright holder"),
+    (r"\bneither\s+the\s+names?\s+of\s[^;]{1,200}?\snor\s+the\s+names\s+of\s+(?:its|their|the|any)\s+contributors\b", "neither name"),
 )
 _COPYRIGHT_LINE = r"(?m)^[^\S\n]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$"
 
@@ -54,9 +59,23 @@ def _joined(text: Column) -> Column:
     return F.btrim(F.regexp_replace(text, r"\s+", " "))
 
 
-def known_digests(spark: SparkSession, licences: tuple[tuple[str, str], ...] = LICENCES) -> DataFrame:
-    """``(digest, licence)`` of the catalogue, one row per canonical text."""
-    texts = spark.createDataFrame(list(licences), "licence string, text string")
+def full_texts() -> Iterator[tuple[str, str]]:
+    """Whole licence texts by SPDX name, in the forms in which they are passed on.
+
+    These are with and without a title, numbers before the conditions, and what follows the end of the terms.
+    Another wording of a text is a file of the same name with ``~2`` added.
+    """
+    for file in resources.files(__package__).joinpath("licence_texts").iterdir():
+        licence, text = re.sub(r"(~\d+)?\.txt$", "", file.name), file.read_text("utf-8")
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        for body in dict.fromkeys([text, re.sub(r"(?m)^\s*\d+\.\s", "", text), terms, terms + end]):
+            for title in ("", *TITLES.get(licence, ())):
+                yield licence, f"{title}\n\n{body}"
+
+
+def known_digests(spark: SparkSession, licences: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+    """``(digest, licence)`` of the catalogue, one row per canonical text; by default all full texts and notices."""
+    texts = spark.createDataFrame([*full_texts(), *NOTICES] if licences is None else list(licences), "licence string, text string")
     return texts.select(F.sha2(_joined(canonical(F.col("text"))), 256).alias("digest"), "licence").dropDuplicates(["digest"])
 
 

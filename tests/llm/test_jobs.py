@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import zlib
+from importlib import resources
 from itertools import pairwise
 
 import numpy as np
@@ -236,6 +237,13 @@ def test_licences_match_whole_units_only(spark):
     assert found == {0: ("MIT", ["MIT"]), 1: (None, ["Apache-2.0"]), 2: (None, []), 3: (None, [])}
 
 
+def test_full_licence_texts_are_found(spark):
+    folder, names = resources.files("roadhealth.llm").joinpath("licence_texts"), ["MIT", "Apache-2.0", "BSD-3-Clause", "GPL-3.0", "MPL-2.0"]
+    rows = [(n, f"Copyright (c) 2020 A. Holder\n\n{folder.joinpath(n + '.txt').read_text('utf-8')}") for n in names]
+    found = find_licences(spark.createDataFrame(rows, "doc_id string, text string"), known_digests(spark)).collect()
+    assert {r.doc_id: (r.licence, r.licences) for r in found} == {n: (n, [n]) for n in names}
+
+
 def test_events_fold_into_final_messages(spark):
     # Made-up chat events.
     log = [
