@@ -44,12 +44,23 @@ EQUIVALENTS = (
     (r"\bcopyright\s+owner", "copyright holder"),
     (r"\bneither\s+the\s+names?\s+of\s[^;]{1,200}?\snor\s+the\s+names\s+of\s+(?:its|their|the|any)\s+contributors\b", "neither name"),
 )
-_COPYRIGHT_LINE = r"(?m)^[^\S\n]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$"
+#: Statements that belong to a licence's own text, removed wherever its lines are broken.
+_OWN_STATEMENT = (
+    r"(?i)\bcopyright\s+(?:\(c\)|©)\s+(?:[\d,\s-]+free\s+software\s+foundation,\s+inc\b|<?\s*(?:year|yyyy|19yy)\s*>?\s+<?(?:name\s+of\s+author|your\s+name)\b)"
+    r"|\ball\s+rights\s+reserved\b"
+)
+#: Lines that state a copyright: with a sign, a year or a holder's name. A licence's own sentences may be broken
+#: before "copyright notice" or "copyright holder", and those lines stay.
+_COPYRIGHT_LINE = (
+    r"(?m)^[^\S\n]*(?:(?i:copyright)[^\S\n]*(?:(?i:\(c\)|by\b)|[©:<\[{\d]"
+    r"|(?!(?i:notice|holder|owner|law|licen[cs]e|treat|interest|permission|disclaimer|statement|and\b|or\b|on\b|in\b))\p{Lu})"
+    r"|©|(?i:\(c\))[^\S\n]*(?i:copyright\b|[\d<\[{]))[^\n]*$"
+)
 
 
 def canonical(text: Column) -> Column:
-    """The text without copyright lines, case, punctuation and spelling variants; line ends are kept."""
-    plain = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
+    """The text without copyright statements, case, punctuation and spelling variants; line ends are kept."""
+    plain = F.lower(F.regexp_replace(F.regexp_replace(text, _OWN_STATEMENT, ""), _COPYRIGHT_LINE, ""))
     for pattern, common in EQUIVALENTS:
         plain = F.regexp_replace(plain, pattern, common)
     return F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")

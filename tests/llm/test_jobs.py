@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 from importlib import resources
 from itertools import pairwise
@@ -244,6 +245,18 @@ def test_full_licence_texts_are_found(spark):
     assert {r.doc_id: (r.licence, r.licences) for r in found} == {n: (n, [n]) for n in names}
 
 
+def test_full_licence_texts_are_found_at_any_line_width(spark):
+    folder, rows = resources.files("roadhealth.llm").joinpath("licence_texts"), []
+    for file in folder.iterdir():
+        paragraphs = re.split(r"\n\s*\n", file.read_text("utf-8"))
+        for width in (60, 66, 72, 79, 100, 10**6):
+            body = "\n\n".join(textwrap.fill(" ".join(p.split()), width, break_on_hyphens=False) for p in paragraphs)
+            rows.append((f"{file.name.removesuffix('.txt')} {width}", f"Copyright (c) 2020 A. Holder\nCopyright Some Company\n\n{body}"))
+    found = find_licences(spark.createDataFrame(rows, "doc_id string, text string"), known_digests(spark)).collect()
+    assert len(found) == len(rows)
+    assert [r.doc_id for r in found if r.licence != re.split("[ ~]", r.doc_id)[0]] == []
+
+
 def test_events_fold_into_final_messages(spark):
     # Made-up chat events.
     log = [
