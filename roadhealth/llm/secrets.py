@@ -1,5 +1,5 @@
-"""Secret scanning judged by ownership: a credential that many owners publish is an example, one that a
-single owner holds looks live."""
+"""Secret scanning judged by ownership: a credential that many owners publish in many repositories is an
+example, one that few hold looks live."""
 
 from __future__ import annotations
 
@@ -44,6 +44,9 @@ BASE_KINDS = ("assign", "access", "hex")
 #: Values that documentation uses in place of a credential.
 PLACEHOLDER = r"(?i)example|changeme|placeholder|your[_-]?|xxxx|^(.)\1*$"
 MASK = "[SECRET]"
+#: Owners and repositories from which on a value counts as a published example; a leaked one may well reach a few.
+EXAMPLE_OWNERS = 5
+EXAMPLE_REPOSITORIES = 10
 
 
 def _spans_of(text: Column, kind: SecretKind, rank: int) -> Column:
@@ -82,15 +85,20 @@ def find_spans(text: Column, kinds: Sequence[SecretKind] = KINDS) -> Column:
     return F.array_sort(F.concat(*[_spans_of(body, kind, rank) for rank, kind in enumerate(kinds)]))
 
 
-def ownership(candidates: DataFrame, value_hash: str, owner: str, repository: str) -> DataFrame:
+def ownership(candidates: DataFrame, value_hash: str, document: str, owner: str, repository: str) -> DataFrame:
     """Distinct owners and repositories per candidate hash, over the whole corpus.
 
-    Counting goes level by level (repository, owner, hash), each with partial sums inside the tasks, so a
-    candidate copied into a third of all documents is reduced before it is shuffled. A null owner or
-    repository counts as one owner or repository of its own.
+    Copies of one ``document`` (a digest of its text) are one use, by the first owner and repository in order:
+    whoever copies a document does not choose its credentials. Counting goes level by level (document,
+    repository, owner, hash), each with partial sums inside the tasks, so a candidate copied into a third of
+    all documents is reduced before it is shuffled. A null owner or repository counts as one owner or
+    repository of its own.
     """
     return (
-        candidates.groupBy(value_hash, owner, repository)
+        candidates.groupBy(value_hash, document)
+        .agg(F.min(F.struct(F.col(owner).alias("owner"), F.col(repository).alias("repository"))).alias("_use"))
+        .select(value_hash, F.col("_use.owner").alias(owner), F.col("_use.repository").alias(repository))
+        .groupBy(value_hash, owner, repository)
         .agg(F.count(F.lit(1)).alias("n_uses"))
         .groupBy(value_hash, owner)
         .agg(F.count(F.lit(1)).alias("n_repositories"), F.sum("n_uses").alias("n_uses"))
@@ -110,18 +118,19 @@ def scan_secrets(
     key: str = "doc_id",
     text: str = "text",
     kinds: Sequence[SecretKind] = KINDS,
-    max_owners: int = 1,
+    example_owners: int = EXAMPLE_OWNERS,
+    example_repositories: int = EXAMPLE_REPOSITORIES,
 ) -> DataFrame:
     """Per document its candidate secrets, each with its owners and repositories and whether it looks live.
 
     ``spans`` is an array of (start, rank, end, kind, value_start, n_owners, n_repositories, live), by
-    start, then kind. A candidate looks live when at most ``max_owners`` owners hold its value and the
-    value is no placeholder. Credentials leave the scan only as offsets. Every row of ``documents`` gets a row, with an
+    start, then kind. A candidate looks live unless its value is a placeholder or at least ``example_owners``
+    owners hold it in at least ``example_repositories`` repositories, copies of one text counted once. Credentials leave the scan only as offsets. Every row of ``documents`` gets a row, with an
     empty array when it has no text or no candidate; rows that repeat a key share their candidates' verdicts.
     """
     found = materialize(
         documents.select(
-            F.col(key).alias("_key"), owner.alias("_owner"), repository.alias("_repository"),
+            F.col(key).alias("_key"), owner.alias("_owner"), repository.alias("_repository"), F.md5(F.col(text)).alias("_document"),
             F.transform(
                 find_spans(F.col(text), kinds),
                 lambda s: F.struct(
@@ -133,9 +142,10 @@ def scan_secrets(
         ).withColumn("_row", F.monotonically_increasing_id()),
         "secrets",
     )
-    candidates = found.filter(F.size("_spans") > 0).select("_row", "_owner", "_repository", F.explode("_spans").alias("s"))
-    counts = ownership(candidates.withColumn("_hash", F.col("s.hash")), "_hash", "_owner", "_repository")
-    live = (F.col("n_owners") <= max_owners) & ~F.col("s.placeholder")
+    candidates = found.filter(F.size("_spans") > 0).select("_row", "_document", "_owner", "_repository", F.explode("_spans").alias("s"))
+    counts = ownership(candidates.withColumn("_hash", F.col("s.hash")), "_hash", "_document", "_owner", "_repository")
+    widespread = (F.col("n_owners") >= example_owners) & (F.col("n_repositories") >= example_repositories)
+    live = ~widespread & ~F.col("s.placeholder")
     judged = (
         candidates.join(counts, F.col("s.hash") == F.col("_hash"))
         .groupBy("_row")

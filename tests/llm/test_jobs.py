@@ -145,11 +145,23 @@ def test_live_secrets_are_masked_and_shared_examples_stay(spark):
     # Made-up credentials.
     shared, own = "token = 'abc123def456'", 'see "password: hunter2hunter2" here'
     rows = [(1, f"é {shared}", "a"), (2, shared, "b"), (3, own, "a"), (4, "token=abc", "a"), (5, None, None)]
+    others = {i: f"{i} {shared}" for i in range(10, 20)}
+    rows += [(i, text, f"owner {i}") for i, text in others.items()]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = {r.doc_id: r for r in scan_secrets(docs, F.col("source"), F.col("source")).withColumn("list", span_list(F.col("spans"))).collect()}
     assert found[1].list == "assign:2:23" and found[3].list == "assign:5:29" and found[4].list == "" and found[5].list == ""
     masked = {r.doc_id: r.text for r in mask_live_secrets(docs, F.col("source"), F.col("source")).collect()}
-    assert masked == {1: f"é {shared}", 2: shared, 3: 'see "password: [SECRET]" here', 4: "token=abc", 5: None}
+    assert masked == {1: f"é {shared}", 2: shared, 3: 'see "password: [SECRET]" here', 4: "token=abc", 5: None, **others}
+
+
+def test_secrets_of_few_owners_or_of_copied_documents_look_live(spark):
+    # Made-up credentials.
+    leaked, copied = "token = 'abc123def456'", "see token = 'fed654cba321'"
+    rows = [(1, f"one {leaked}", "a"), (2, f"two {leaked}", "b"), *((i, copied, f"owner {i}") for i in range(10, 30))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = scan_secrets(docs, F.col("source"), F.col("source")).collect()
+    assert len(found) == 22 and all(s.live for r in found for s in r.spans)
+    assert {(s.n_owners, s.n_repositories) for r in found if r.doc_id >= 10 for s in r.spans} == {(1, 1)}
 
 
 def test_hilbert_curve_visits_neighbours(spark):
