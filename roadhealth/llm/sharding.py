@@ -11,12 +11,14 @@ from roadhealth.llm.ordering import with_positions
 from roadhealth.workspace import materialize
 
 
-def _sortable(df: DataFrame, column: str) -> Column:
-    """The column as a number of the same order; text counts by its first six bytes."""
+def _with_number(df: DataFrame, column: str, number: str) -> DataFrame:
+    """``df`` with the column as a number of the same order; text counts by its rank among the distinct values."""
     if dict(df.dtypes)[column] != "string":
-        return F.col(column).cast("double")
-    prefix = F.rpad(F.hex(F.encode(F.col(column), "UTF-8")), 12, "0")
-    return F.conv(F.substring(prefix, 1, 12), 16, 10).cast("double")
+        return df.withColumn(number, F.col(column).cast("double"))
+    values = df.select(F.col(column).alias("_value")).filter("_value is not null").distinct()
+    ranks = materialize(with_positions(values, ["_value"], "_rank"), "ranks")
+    ranked = df.join(ranks, F.col(column) == F.col("_value"), "left")
+    return ranked.withColumn(number, F.col("_rank").cast("double")).drop("_value", "_rank")
 
 
 def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
@@ -73,16 +75,18 @@ def hilbert_shards(
     """
     rows = materialize(rows, "shard_rows")  # read twice: for the cell bounds and for the order
     names = [f"_d{i}" for i in range(len(dimensions))]
-    numbers = [_sortable(rows, d).alias(n) for d, n in zip(dimensions, names, strict=True)]
+    numbered, numbers = rows, [f"_n{i}" for i in range(len(dimensions))]
+    for dimension, number in zip(dimensions, numbers, strict=True):
+        numbered = _with_number(numbered, dimension, number)
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = rows.select(numbers).agg(*[F.percentile_approx(n, shares, 10_000).alias(n) for n in names]).first()
+    bounds = numbered.agg(*[F.percentile_approx(m, shares, 10_000).alias(n) for m, n in zip(numbers, names, strict=True)]).first()
 
     def cell(name: str, number: Column) -> Column:
         inner = sorted(set(bounds[name] or ()))
         return F.size(F.filter(F.lit(inner).cast("array<double>"), lambda b: b <= F.coalesce(number, F.lit(float("-inf")))))
 
-    cells = [cell(n, _sortable(rows, d)).alias(n) for d, n in zip(dimensions, names, strict=True)]
-    celled = rows.select("*", *cells)
+    cells = [cell(n, F.col(m)).alias(n) for m, n in zip(numbers, names, strict=True)]
+    celled = numbered.select(*rows.columns, *cells)
     # At most 2 ** (bits * dimensions) distinct cells, so the curve is computed once for each, not per row.
     curve = celled.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows")).select(*names, hilbert_index([F.col(n) for n in names], bits).alias("_curve"))
     placed = with_positions(celled.join(F.broadcast(curve), names).drop(*names), ["_curve", *tie_breakers], "_position")

@@ -179,6 +179,12 @@ def test_shards_are_even_and_gapless(documents, empty):
     assert hilbert_shards(empty, ["source"], ["doc_id"]).count() == 0
 
 
+def test_shards_tell_texts_with_a_long_common_prefix_apart(spark):
+    rows = spark.range(40).withColumn("source", F.concat(F.lit("common_crawl_"), (F.col("id") % 2).cast("string")))
+    placed = hilbert_shards(rows, ["source"], ["id"], shards=2).collect()
+    assert {(r.shard, r.source) for r in placed} == {(0, "common_crawl_0"), (1, "common_crawl_1")}
+
+
 def test_packing_fills_sequences_without_gaps(spark):
     lengths = [int(n) for n in np.random.default_rng(5).integers(1, 101, 2000)] + [100] * 5 + [7] * 900
     pieces = spark.createDataFrame(list(enumerate(lengths)), "id long, length long")
