@@ -11,12 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadhealth.llm.byte_pairs import decode_ids, encode_texts
+from roadhealth.llm.collocations import collocations
 from roadhealth.llm.licences import find_licences, known_digests
 from roadhealth.llm.maxscore import quantised, top_k
 from roadhealth.llm.mixing import cyclic_targets, mix_to_targets
 from roadhealth.llm.near_duplicates import near_duplicate_groups
 from roadhealth.llm.packing import pack, tokenize_pieces
 from roadhealth.llm.quality import quality_verdicts
+from roadhealth.llm.ranking import ranked_documents
 from roadhealth.llm.repeats import repeated_passages
 from roadhealth.llm.secrets import BASE_KINDS, scan_secrets, span_list
 from roadhealth.llm.sharding import hilbert_shards
@@ -124,3 +127,28 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the licence it is, and the licence notices that stand in it as paragraphs or lines."""
     return find_licences(read_table(spark, tables_dir, "documents"), known_digests(spark))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of 2 to 3 words that exceed chance the most, found 10 times or more."""
+    return collocations(read_table(spark, tables_dir, "documents"))
+
+
+def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the number of its byte-level BPE tokens, their digest and that of the text decoded from them.
+
+    Uses the rank file ``byte_bpe_multi_50k.tiktoken`` in the folder that the environment variable
+    ``TOKENIZER_DIR`` names on the driver.
+    """
+    ranks = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
+    decoded = decode_ids(encode_texts(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, by weighted terms."""
+    found = ranked_documents(read_table(spark, tables_dir, "benchmark"), read_table(spark, tables_dir, "documents"))
+    return found.select("item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
