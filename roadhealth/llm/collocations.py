@@ -14,9 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadhealth.llm.ordering import with_positions
 from roadhealth.llm.sieve import Sieve, build_sieve, joint_hash, word_hashes
 from roadhealth.llm.text import text_or_empty
 from roadhealth.llm.words import Words, alphabet, cut_words
@@ -178,12 +179,13 @@ def collocations(
         .groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     )
     absorbed = F.coalesce(100 * F.col("longer") >= absorbed_percent * F.col("a"), F.lit(False))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase"))
-    ranked = lowest.join(longer, ["lang", "phrase"], "left").filter(~absorbed).withColumn("rank", rank).filter(F.col("rank") <= top)
+    kept = lowest.join(longer, ["lang", "phrase"], "left").filter(~absorbed).select("lang", "phrase", "a", "best.l", "best.r", "best.score")
+    # Ranks come from places in one global order, since one language may hold most phrases.
+    placed = with_positions(kept, ["lang", F.desc("score"), F.desc("a"), "phrase"])
     totals = found.filter("phrase = ''").select("lang", F.col("count").alias("n"))
-    return ranked.join(totals, "lang").select(
-        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "best.l", "best.r", "n", "best.score"
-    )
+    languages = materialize(placed.groupBy("lang").agg(F.min("position").alias("first")).join(totals, "lang"), "languages")
+    rank = F.col("position") - F.col("first") + 1
+    return placed.join(languages, "lang").filter(rank <= top).select("lang", rank.alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def _score() -> Column:

@@ -130,9 +130,10 @@ def _search(k: int):
         order = np.lexsort((places, terms))
         terms, places, gains = terms[order], places[order], gains[order]
         starts = np.flatnonzero(np.diff(terms, prepend=-1))
+        ends = [*starts[1:], len(terms)] if len(starts) else []
         ranges = -(-len(ids) // _STEP)
         index = {
-            int(terms[a]): Postings.of(places[a:b], gains[a:b], ranges) for a, b in zip(starts, [*starts[1:], len(terms)], strict=True)
+            int(terms[a]): Postings.of(places[a:b], gains[a:b], ranges) for a, b in zip(starts, ends, strict=True)
         }
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for query, wanted in zip(queries["query_no"].to_pylist(), queries["terms"].to_pylist(), strict=True):
@@ -184,13 +185,17 @@ def ranked_documents(
     shards = -(-max(n_documents, 1) // SHARD_DOCUMENTS)
     blocks = -(-max(asked.count(), 1) // BLOCK_QUERIES)
     everywhere = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (blocks, shards)]
+
+    def part(column: str, n: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+
     postings = (
         held.join(weights, "term").withColumn("norm", norm)
-        .select("id", "term_no", gain.alias("gain"), F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), everywhere[0].alias("block"))
+        .select("id", "term_no", gain.alias("gain"), part("id", shards).alias("shard"), everywhere[0].alias("block"))
     )
     lists = (
         named.join(weights, "term").groupBy("query_no").agg(F.collect_list(F.struct("term_no", "times")).alias("terms"))
-        .select("query_no", "terms", F.pmod(F.xxhash64("query_no"), F.lit(blocks)).alias("block"), everywhere[1].alias("shard"))
+        .select("query_no", "terms", part("query_no", blocks).alias("block"), everywhere[1].alias("shard"))
     )
     found = (
         lists.groupBy("block", "shard").cogroup(postings.groupBy("block", "shard"))
