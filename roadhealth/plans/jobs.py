@@ -23,8 +23,10 @@ from roadhealth.plans import (
     conform,
     indicators,
     loaders,
+    municipalities,
     quality,
     reports,
+    trends,
     versions,
     works_impact,
 )
@@ -475,3 +477,41 @@ def admissions_by_admission_type(spark: SparkSession, tables_dir: str) -> DataFr
 def admissions_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land-transport admissions per municipality, year and discharge reason, with stay and share."""
     return burden.admissions_by_outcome(_national_admissions(spark, tables_dir))
+
+
+# Across sources -----------------------------------------------------------------------------------
+
+
+def municipality_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each municipality's usual name and state, by what most rows of all sources say."""
+    deaths = [read_table(spark, tables_dir, name) for name in (tables.DEATH_COUNTS, tables.DEATH_RATES)]
+    return municipalities.municipality_registry(
+        _admissions(spark, tables_dir), _fleet(spark, tables_dir), _accidents(spark, tables_dir), _works(spark, tables_dir), *deaths
+    )
+
+
+def municipality_year_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admissions, works, fleet, population, casualties and deaths per municipality and year of 2015-2021."""
+    return municipalities.municipality_year_panel(
+        _national_admissions(spark, tables_dir),
+        _fleet(spark, tables_dir),
+        _accidents(spark, tables_dir),
+        _works(spark, tables_dir),
+        read_table(spark, tables_dir, tables.DEATH_COUNTS),
+        municipality_registry(spark, tables_dir),
+    )
+
+
+def growth_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far admissions and casualties grow together with fleet, population and finished works."""
+    return trends.growth_correlations(
+        fleet_growth(spark, tables_dir),
+        works_finished_per_year(spark, tables_dir),
+        admissions_growth(spark, tables_dir),
+        casualty_growth(spark, tables_dir),
+    )
+
+
+def monthly_admission_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a state's land-transport admissions exceed those of earlier years' same months."""
+    return trends.monthly_admission_alerts(admissions_per_month(spark, tables_dir))
