@@ -79,12 +79,15 @@ def load_admissions(
     if report_path is not None:
         parquet_sink(missing, report_path)
         missing = spark.read.parquet(report_path)
-    written = partitioned_sink(
-        select_admissions(raw, cfg), silver_path, "uf", replace=cfg.state_list
-    )
+    written = write_admissions(raw, silver_path, cfg)
     return AdmissionLoad(read_silver_admissions(spark, silver_path), missing, written)
 
 
+def write_admissions(raw: DataFrame, silver_path: str, cfg: JobConfig = DEFAULT) -> set[str]:
+    """Write selected admissions partitioned by ``uf``, replacing requested states; returns those that got rows."""
+    return partitioned_sink(select_admissions(raw, cfg), silver_path, "uf", replace=cfg.state_list)
+
+
 def read_silver_admissions(spark: SparkSession, silver_path: str) -> DataFrame:
     """The silver admission table across all state partitions (no rows if it does not exist yet)."""
     return parquet_scan(spark, silver_path, SILVER_ADMISSIONS)

@@ -39,8 +39,10 @@ def growth_correlations(
     )
     x, y = F.col("fator_value"), F.col("resposta_value")
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    # Not F.corr: with ANSI arithmetic it fails where one side never varies.
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     found = factors.join(responses, ["cod_sih", "ano"]).groupBy("fator", "resposta").agg(
-        F.count(F.lit(1)).alias("n"), F.when(varies, F.corr(x, y)).alias("correlacao")
+        F.count(F.lit(1)).alias("n"), F.when(varies, correlation).alias("correlacao")
     )
     pairs = F.array(*[F.struct(F.lit(f).alias("fator"), F.lit(r).alias("resposta")) for f, r in product(FACTORS, RESPONSES)])
     every = fleet_growth.sparkSession.range(1).select(F.inline(pairs))

@@ -72,6 +72,34 @@ RAW_ADMISSIONS = T.StructType(
     ]
 )
 
+# Declared column types of the other raw files, by plain column name. Columns not listed here are text.
+RAW_ACCIDENTS: dict[str, T.DataType] = {
+    "codigo_ibge": T.LongType(),
+    "ano": T.LongType(),
+    "Populacao": T.LongType(),
+    "total_mortes": T.LongType(),
+    "total_feridos": T.LongType(),
+}
+RAW_FLEET: dict[str, T.DataType] = {
+    "codigo_ibge": T.LongType(),
+    "ano": T.LongType(),
+    "Populacao": T.LongType(),
+    "TOTAL_VEICULOS": T.LongType(),
+    "AUTOMOVEL": T.LongType(),
+    "MOTOCICLETA": T.LongType(),
+    "CAMINHAO": T.LongType(),
+    "ONIBUS": T.LongType(),
+}
+RAW_WORKS: dict[str, T.DataType] = {
+    "id_obra": T.LongType(),
+    "codigo_ibge": T.DoubleType(),
+    "ano_inicio_obra": T.DoubleType(),
+    "ano_fim_obra": T.DoubleType(),
+    "valor_investimento": T.DoubleType(),
+}
+RAW_DEATH_COUNTS: dict[str, T.DataType] = {"cod": T.LongType(), "periodo": T.LongType(), "valor": T.LongType()}
+RAW_DEATH_RATES: dict[str, T.DataType] = {**RAW_DEATH_COUNTS, "valor": T.DoubleType()}
+
 # Names of the twelve transport-death measures in the wide table, in column order: the base count
 # keeps its own column name ``valor``; five more counts and six rates follow.
 COUNT_MEASURES: tuple[tuple[str, str], ...] = (

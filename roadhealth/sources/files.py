@@ -107,19 +107,15 @@ def missing_months(
 
 
 def missing_files(
-    spark: SparkSession,
-    root: str,
-    states: Iterable[str],
-    years: Iterable[int],
-    months: Iterable[int],
+    listing: DataFrame, states: Iterable[str], years: Iterable[int], months: Iterable[int]
 ) -> DataFrame:
-    """Requested (uf, ano, mes, file_name) with no file of that name under ``root``.
+    """Requested (uf, ano, mes, file_name) that ``listing``, a ``file_listing``, does not hold.
 
-    Presence is read from the folder listing, so a file that holds a header but no rows is present.
+    A file that holds a header but no rows is present.
     """
     names = requested_file_names(states, years, months)
-    present = file_listing(spark, root).where(in_list("file_name", names)).select("file_name").distinct()
-    grid = request_grid(spark, states, years, months)
+    present = listing.where(in_list("file_name", names)).select("file_name").distinct()
+    grid = request_grid(listing.sparkSession, states, years, months)
     return grid.join(F.broadcast(present), "file_name", "left_anti").select("uf", "ano", "mes", "file_name")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from roadhealth.schemas import ADMISSION_COLUMN_NAMES
 from roadhealth.sources import (
     csv_scan,
+    file_listing,
     missing_files,
     missing_months,
     monthly_csv_scan,
@@ -55,7 +56,7 @@ def test_monthly_files_are_read_by_their_own_header(spark, scratch):
     ]
     # A file with a header and no rows is present in the folder though no row names it.
     write_admission_csv(folder, "ETLSIH.ST_RJ_2019_4_t.csv", columns, [])
-    listed = missing_files(spark, folder, ["RJ"], [2019], [1, 2, 3, 4])
+    listed = missing_files(file_listing(spark, folder), ["RJ"], [2019], [1, 2, 3, 4])
     assert [r.mes for r in listed.collect()] == [2]
 
 
