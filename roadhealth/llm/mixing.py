@@ -2,7 +2,7 @@
 
 Every document gets a rate ``prior * exp(dual of its source)``, at most ``cap``: of all rates that meet the
 sources' targets, those closest to the priors. Newton steps on the dual find the exponents; rates are then
-rounded to whole copies, and one document per source is cut to meet the target.
+rounded to whole copies, so that no text is ever cut.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadhealth.llm.ordering import with_positions
-from roadhealth.llm.text import split_words
 from roadhealth.workspace import materialize
 
 #: Buckets of the rounding order per source; only the one where the target is met is sorted.
@@ -83,8 +82,9 @@ def mix_to_targets(sizes: DataFrame, targets: DataFrame, cap: float = 2.0) -> Da
 
     ``sizes`` has ``key`` (unique), ``source``, ``size`` and ``prior`` (positive); ``targets`` has ``source``,
     ``source_size`` and ``target``. Returns ``key``, ``size``, ``source_size``, ``target``, ``rate`` and
-    ``taken``: whole copies, and for one document per source the first words of one more copy. No document
-    is taken more than ``cap`` (a whole number) times, and reruns agree. Documents without words are not taken.
+    ``taken``, a whole number of times the document's size and at most ``cap`` (a whole number) times. What
+    rounding leaves of a source's target goes to the document whose size comes closest to it, so a source misses
+    its target by less than its best fit. Reruns agree. Documents without words are not taken.
     """
     duals = _duals(sizes, targets, cap).withColumnRenamed("source", "of")
     rate = F.when(F.col("target") > 0, F.least(F.col("prior") * F.exp("dual"), F.lit(cap))).otherwise(0.0)
@@ -109,20 +109,34 @@ def mix_to_targets(sizes: DataFrame, targets: DataFrame, cap: float = 2.0) -> Da
     placed = rated.join(edges, F.col("of").eqNullSafe(F.col("source")), "left")
     inside = placed.filter(F.col("bucket") == F.col("edge.bucket"))
     so_far = F.sum("size").over(Window.partitionBy("source").orderBy("late", "key").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cut = inside.withColumn("extra", F.greatest(F.lit(0), F.least(F.col("size"), F.col("edge.words") - so_far + F.col("size"))))
-    outside = placed.filter(F.col("edge").isNull() | (F.col("bucket") != F.col("edge.bucket"))).withColumn(
-        "extra", F.when(F.col("edge").isNull() | (F.col("bucket") < F.col("edge.bucket")), F.col("size")).otherwise(0)
+    fits = inside.withColumn("extra", so_far <= F.col("edge.words"))
+    early = F.coalesce(F.col("bucket") < F.col("edge.bucket"), F.lit(True))
+    outside = placed.filter(F.col("edge").isNull() | (F.col("bucket") != F.col("edge.bucket"))).withColumn("extra", early)
+    copies = F.col("whole") + F.col("extra").cast("int")
+    rounded = materialize(
+        fits.unionByName(outside).select("key", "source", "size", "source_size", "target", "rate", "extra", copies.alias("copies")), "copies"
     )
-    return cut.unionByName(outside).select(
-        "key", "size", "source_size", "target", "rate", (F.col("whole") * F.col("size") + F.col("extra")).cast("long").alias("taken")
+    return _fill_up(rounded).select(
+        "key", "size", "source_size", "target", "rate", (F.col("copies") * F.col("size")).cast("long").alias("taken")
     )
 
 
-def repeat_as_taken(documents: DataFrame, taken: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The mix itself: each document as often as ``taken`` says, the last copy cut after its last word taken."""
-    copies = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
-    amounts = taken.filter("taken > 0").select(F.col("key").alias(key), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    rows = documents.join(amounts, key).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-    left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
-    cut = F.array_join(F.slice(split_words(F.col(text)), F.lit(1), left.cast("int")), " ")
-    return rows.withColumn(text, F.when(left < F.col("_size"), cut).otherwise(F.col(text))).select(*documents.columns)
+def _fill_up(rounded: DataFrame) -> DataFrame:
+    """One more copy of the document of each source that fills best what is missing from its target."""
+    short = rounded.groupBy(F.col("source").alias("of"), "target").agg((F.col("target") - F.sum(F.col("copies") * F.col("size"))).alias("missing"))
+    left = F.abs(F.col("missing") - F.col("size"))
+    best = (
+        rounded.filter(~F.col("extra")).join(materialize(short.drop("target"), "missing"), F.col("of").eqNullSafe(F.col("source")))
+        .filter((F.col("missing") > 0) & (left < F.col("missing")))
+        .groupBy("source").agg(F.min_by("key", F.struct(left, "key")).alias("best"))
+    )
+    filled = rounded.join(materialize(best.select("best"), "best"), F.col("best") == F.col("key"), "left")
+    return filled.withColumn("copies", F.col("copies") + F.col("best").isNotNull().cast("int"))
+
+
+def repeat_as_taken(documents: DataFrame, taken: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The mix itself: each document, whole and unchanged, as often as ``taken`` says."""
+    times = (F.col("taken") / F.col("size")).cast("int").alias("times")
+    rows = documents.select(F.col(key).alias("key"), F.struct("*").alias("row"))
+    copies = rows.join(taken.filter("taken > 0").select("key", times), "key")
+    return copies.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

@@ -3,7 +3,7 @@ example, one that few hold looks live."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,37 +49,78 @@ EXAMPLE_OWNERS = 5
 EXAMPLE_REPOSITORIES = 10
 
 
+#: Elements folded together; folding a whole long array would copy what it has so far for every element.
+_FOLDED = 256
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it inside other functions."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _before_each(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For every element, what ``combine`` makes of 0 and all elements before it, in time that grows with the array."""
+
+    def fold(part: Column, start: Column) -> Column:
+        none = F.array().cast("array<bigint>")
+        step = F.aggregate(
+            part, F.struct(start.alias("at"), none.alias("out")),
+            lambda acc, n: F.struct(combine(acc["at"], n).alias("at"), F.concat(acc["out"], F.array(acc["at"])).alias("out")),
+        )
+        return step["out"]
+
+    def in_parts(parts: Column) -> Column:
+        wholes = F.transform(parts, lambda part: F.aggregate(part, F.lit(0).cast("bigint"), combine))
+        starts = fold(wholes, F.lit(0).cast("bigint"))
+        return _bound(starts, lambda known: F.flatten(F.transform(parts, lambda part, i: fold(part, F.get(known, i)))))
+
+    def cut(all_numbers: Column) -> Column:
+        last = F.greatest(F.floor((F.size(all_numbers) - 1) / _FOLDED), F.lit(0)).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(all_numbers, i * _FOLDED + 1, F.lit(_FOLDED)))
+
+    return _bound(_bound(numbers, cut), in_parts)
+
+
 def _spans_of(text: Column, kind: SecretKind, rank: int) -> Column:
-    """The kind's matches as an array of structs, offsets in code points."""
+    """The kind's matches as an array of structs; ``byte_end`` is in bytes of the text, other places in code points."""
     # The lazy lead-in before each match gives the match's place: leads and matches add up to offsets. \G ties
     # each lead-in to the end of the last match; else the text after the last one is searched from every start.
     located = rf"(?s)\G(.*?)({kind.pattern})"
     leads = F.regexp_extract_all(text, F.lit(located), F.lit(1))
     matches = F.regexp_extract_all(text, F.lit(located), F.lit(2))
-    pairs = F.arrays_zip(leads.alias("lead"), matches.alias("match"))
-
-    def add(acc: Column, pair: Column) -> Column:
-        start = acc["end"] + F.length(pair["lead"])
-        end = start + F.length(pair["match"])
-        value = F.regexp_extract(pair["match"], kind.pattern, kind.value_group)
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-            F.lit(kind.name).alias("kind"), value.alias("value"),
-        )
-        return F.struct(end.alias("end"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")
-    spans = F.aggregate(
-        pairs, F.struct(F.lit(0).alias("end"), none.alias("spans")), add, lambda acc: acc["spans"]
+    def places(length: Callable[[Column], Column], pairs: Column) -> Column:
+        steps = F.transform(pairs, lambda p: (length(p["lead"]) + length(p["match"])).cast("bigint"))
+        return _before_each(steps, lambda a, b: a + b)
+
+    def spans(pairs: Column, chars: Column, octets: Column) -> Column:
+        def span(pair: Column, i: Column) -> Column:
+            start = F.get(chars, i).cast("int") + F.length(pair["lead"])
+            byte_end = F.get(octets, i).cast("int") + F.octet_length(pair["lead"]) + F.octet_length(pair["match"])
+            return F.struct(
+                start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(pair["match"])).alias("end"),
+                F.lit(kind.name).alias("kind"), F.regexp_extract(pair["match"], kind.pattern, kind.value_group).alias("value"),
+                byte_end.alias("byte_end"),
+            )
+
+        return F.transform(pairs, span)
+
+    found = _bound(
+        F.arrays_zip(leads.alias("lead"), matches.alias("match")),
+        lambda pairs: _bound(
+            places(F.length, pairs), lambda chars: _bound(places(F.octet_length, pairs), lambda octets: spans(pairs, chars, octets))
+        ),
     )
-    long_enough = F.filter(spans, lambda s: F.length(s["value"]) >= kind.min_chars)
+    long_enough = F.filter(found, lambda s: F.length(s["value"]) >= kind.min_chars)
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string,byte_end:int>>")
     return F.when(text.rlike(kind.pattern), long_enough).otherwise(none)
 
 
 def find_spans(text: Column, kinds: Sequence[SecretKind] = KINDS) -> Column:
     """Candidate secrets of the whole text by start, then by kind as listed.
 
-    Array of (start, rank, end, kind, value); ``end`` is exclusive. Kinds may overlap. Empty for a null text.
+    Array of (start, rank, end, kind, value, byte_end); ends are exclusive. Kinds may overlap. Empty for a null text.
+    The time grows with the text and its candidates, however many one text holds.
     """
     body = text_or_empty(text)
     return F.array_sort(F.concat(*[_spans_of(body, kind, rank) for rank, kind in enumerate(kinds)]))
@@ -123,8 +164,8 @@ def scan_secrets(
 ) -> DataFrame:
     """Per document its candidate secrets, each with its owners and repositories and whether it looks live.
 
-    ``spans`` is an array of (start, rank, end, kind, value_start, n_owners, n_repositories, live), by
-    start, then kind. A candidate looks live unless its value is a placeholder or at least ``example_owners``
+    ``spans`` is an array of (start, rank, end, kind, value_from, value_to, n_owners, n_repositories, live), by
+    start, then kind; the value's own place is in bytes. A candidate looks live unless its value is a placeholder or at least ``example_owners``
     owners hold it in at least ``example_repositories`` repositories, copies of one text counted once. Credentials leave the scan only as offsets. Every row of ``documents`` gets a row, with an
     empty array when it has no text or no candidate; rows that repeat a key share their candidates' verdicts.
     """
@@ -135,7 +176,7 @@ def scan_secrets(
                 find_spans(F.col(text), kinds),
                 lambda s: F.struct(
                     s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"),
-                    (s["end"] - F.length(s["value"])).alias("value_start"), F.sha2(s["value"], 256).alias("hash"),
+                    (s["byte_end"] - F.octet_length(s["value"])).alias("value_from"), s["byte_end"].alias("value_to"), F.sha2(s["value"], 256).alias("hash"),
                     s["value"].rlike(PLACEHOLDER).alias("placeholder"),
                 ),
             ).alias("_spans"),
@@ -152,7 +193,7 @@ def scan_secrets(
         .agg(
             F.array_sort(
                 F.collect_list(
-                    F.struct("s.start", "s.rank", "s.end", "s.kind", "s.value_start", "n_owners", "n_repositories", live.alias("live"))
+                    F.struct("s.start", "s.rank", "s.end", "s.kind", "s.value_from", "s.value_to", "n_owners", "n_repositories", live.alias("live"))
                 )
             ).alias("spans")
         )
@@ -164,21 +205,27 @@ def scan_secrets(
 def mask_live(text: Column, spans: Column, mask: str = MASK) -> Column:
     """The text with the values of live-looking spans replaced by ``mask``; overlapping values share one mask."""
     live = F.filter(spans, lambda s: s["live"])
-    by_value = F.array_sort(F.transform(live, lambda s: F.struct(s["value_start"].alias("start"), s["end"].alias("end"))))
-
-    def splice(acc: Column, s: Column) -> Column:
-        gap = F.substring(text, acc["end"] + 1, s["start"] - acc["end"])
-        apart = s["start"] >= acc["end"]
-        return F.struct(
-            F.greatest(acc["end"], s["end"]).alias("end"),
-            F.when(apart, F.concat(acc["out"], gap, F.lit(mask))).otherwise(acc["out"]).alias("out"),
-        )
-
-    spliced = F.aggregate(
-        by_value,
-        F.struct(F.lit(0).alias("end"), F.lit("").alias("out")),
-        splice,
-        lambda acc: F.concat(acc["out"], F.substring(text, acc["end"] + 1, F.length(text))),
+    by_place = F.array_sort(F.transform(live, lambda s: F.struct(s["value_from"].alias("start"), s["value_to"].alias("end"))))
+
+    def splice(octets: Column, values: Column, masked: Column) -> Column:
+        """``masked`` tells, for every value, how far the values before it reach."""
+        def piece(value: Column, i: Column) -> Column:
+            upto = F.get(masked, i).cast("int")
+            gap = F.substring(octets, upto + 1, value["start"] - upto).cast("string")
+            return F.when(value["start"] >= upto, F.concat(gap, F.lit(mask))).otherwise("")
+
+        last = F.array_max(F.transform(values, lambda v: v["end"]))
+        return F.concat(F.array_join(F.transform(values, piece), ""), F.substring(octets, last + 1, F.length(octets)).cast("string"))
+
+    spliced = _bound(
+        text.cast("binary"),
+        lambda octets: _bound(
+            by_place,
+            lambda values: _bound(
+                _before_each(F.transform(values, lambda v: v["end"].cast("bigint")), lambda a, b: F.greatest(a, b)),
+                lambda masked: splice(octets, values, masked),
+            ),
+        ),
     )
     return F.when(F.size(live) > 0, spliced).otherwise(text)
 
@@ -189,9 +236,9 @@ def mask_live_secrets(documents: DataFrame, owner: Column, repository: Column, k
     Rows that repeat a key must be equal. Only the documents with a live-looking credential are joined.
     """
     found = scan_secrets(documents, owner, repository, key, text)
-    leaks = found.filter(F.exists("spans", lambda s: s["live"])).select(F.col(key).alias("_key"), "spans").dropDuplicates(["_key"])
-    marked = documents.join(leaks, F.col(key) == F.col("_key"), "left")
-    masked = F.when(F.col("spans").isNull(), F.col(text)).otherwise(mask_live(F.col(text), F.col("spans")))
+    leaks = found.filter(F.exists("spans", lambda s: s["live"])).select(F.col(key).alias("_key"), F.col("spans").alias("_leaks"))
+    marked = documents.join(leaks.dropDuplicates(["_key"]), F.col(key) == F.col("_key"), "left")
+    masked = F.when(F.col("_leaks").isNull(), F.col(text)).otherwise(mask_live(F.col(text), F.col("_leaks")))
     return marked.withColumn(text, masked).select(*documents.columns)
 
 

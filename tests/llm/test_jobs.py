@@ -223,16 +223,59 @@ def test_mix_meets_its_targets(spark):
     docs = spark.createDataFrame(rows, "key long, source string, size long, prior double")
     targets = cyclic_targets(docs, (5, 2, 1), share=1.5, cap=2.0)
     taken = mix_to_targets(docs, targets, cap=2.0).collect()
-    assert len(taken) == 900 and all(0 <= r.taken <= 2 * r.size for r in taken)
+    assert len(taken) == 900 and all(r.taken in (0, r.size, 2 * r.size) for r in taken)
     for target in {r.target for r in taken}:
-        assert abs(sum(r.taken for r in taken if r.target == target) - target) <= 1
+        assert abs(sum(r.taken for r in taken if r.target == target) - target) <= 5  # of about 70,000; copies are whole
     assert abs(sum({r.target for r in taken}) - 1.5 * sizes.sum()) < 1
 
 
-def test_mixed_documents_are_repeated_and_cut(spark):
-    docs = spark.createDataFrame([(1, "a b c"), (2, "d e"), (3, None)], "doc_id long, text string")
-    taken = spark.createDataFrame([(1, 3, 5), (2, 2, 0), (3, 0, 0)], "key long, size long, taken long")
-    assert sorted(r.text for r in repeat_as_taken(docs, taken).collect()) == ["a b", "a b c"]
+def test_mixed_documents_stay_whole(spark):
+    docs = spark.createDataFrame([(1, "a\nb  c", 1), (2, "d e", 2), (3, None, 3)], "doc_id long, text string, _times int")
+    taken = spark.createDataFrame([(1, 3, 6), (2, 2, 0), (3, 0, 0)], "key long, size long, taken long")
+    assert [tuple(r) for r in repeat_as_taken(docs, taken).collect()] == [(1, "a\nb  c", 1)] * 2
+
+
+def test_prose_in_other_languages_passes_the_rules(spark):
+    # Made-up prose without any of the listed stop words.
+    words = "над тихой рекой медленно поднимался густой туман".split()
+    prose = " ".join(words[(i * i + i // 7) % 7] + "аеиоуы"[i % 6] for i in range(60))
+    docs = spark.createDataFrame([(1, prose, "ru"), (2, prose, None), (3, prose, "en")], "doc_id long, text string, lang string")
+    assert {r.doc_id: (r.kept, r.failed_rules) for r in quality_verdicts(docs).collect()} == {
+        1: (True, []), 2: (True, []), 3: (False, ["stop_words"])
+    }
+
+
+def test_secrets_of_a_text_match_brute_force(spark):
+    """Credentials made up for the test, in texts with characters of one to four bytes."""
+    rng = np.random.default_rng(9)
+    parts = ["token = '", "Api_Key:", "password=", "AKIA" + "Z9" * 9, "AKIA12", "0a1b2c3d" * 3, "f" * 23, "abc+/=.", "\n", " ", "é", "🙂", "'", "-x"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 30))) for _ in range(400)] + [None, "", "AKIA" + "A" * 16, " ".join(["ab12" * 6] * 700)]
+    kinds = {
+        "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
+        "access": (r"AKIA[A-Z0-9]+", 0, 20), "hex": (r"[0-9a-f]+", 0, 24),
+    }
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
+    found = scan_secrets(docs, F.lit("a"), F.lit("b")).collect()
+    for r in found:
+        expected = []
+        for rank, (name, (pattern, group, least)) in enumerate(kinds.items()):
+            matches = re.finditer(pattern, texts[r.doc_id] or "")
+            expected += [(m.start(), rank, m.end(), name) for m in matches if len(m[group]) >= least]
+        assert [(s.start, s.rank, s.end, s.kind) for s in r.spans if s.rank < 3] == sorted(expected)
+    masked = {r.doc_id: r.text for r in mask_live_secrets(docs, F.lit("a"), F.lit("b")).collect()}
+    for r in found:
+        out, at, octets = b"", 0, (texts[r.doc_id] or "").encode()
+        for start, end in sorted((s.value_from, s.value_to) for s in r.spans if s.live):
+            out += octets[at:start] + b"[SECRET]" if start >= at else b""
+            at = max(at, end)
+        assert masked[r.doc_id] == (None if texts[r.doc_id] is None else (out + octets[at:]).decode())
+
+
+def test_a_text_may_hold_very_many_secrets(spark):
+    # Made-up digests; with time that grew with their square this would take several minutes.
+    text = " ".join(f"{i:032x}" for i in range(1, 100_001))
+    docs = spark.createDataFrame([(1, text, "a")], "doc_id long, text string, source string")
+    assert mask_live_secrets(docs, F.col("source"), F.col("source")).first().text == " ".join(["[SECRET]"] * 100_000)
 
 
 def test_search_matches_brute_force(spark):
