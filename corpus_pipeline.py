@@ -40,8 +40,7 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: sources weigh 5, 2 and 1 in turn."""
-    mixed = repeat_as_taken(docs, source_mix(docs).select("key", "size", "taken"))
-    return mixed.withColumn("n_chars", F.length("text").cast("long"))
+    return repeat_as_taken(docs, source_mix(docs).select("key", "size", "taken"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
