@@ -1,8 +1,10 @@
 """Token sequences of fixed length, filled by bin completion over the histogram of piece lengths.
 
 Pieces of one length are interchangeable, so the search works on at most ``capacity`` counts, whatever the
-corpus holds. A filling found once is used as often as its lengths last, and every piece then finds its
-place from its position in the order of lengths.
+corpus holds. Two quick solutions come first: best fit, and fillings of least waste. Where neither reaches the
+fewest sequences that the lengths allow, fillings around the largest piece left are tried in turn, least waste
+first, as long as their waste leaves room for a better solution. Every piece then finds its place from its
+position in the order of lengths.
 """
 
 from __future__ import annotations
@@ -138,6 +140,12 @@ def tokenize_pieces(
     return pieces.withColumnRenamed("key", key)
 
 
+#: Steps of the search for a better packing, about a millisecond each.
+_SEARCH_STEPS = 3_000
+#: A solution: fillings, each a list of lengths with the largest first, and how often each is used.
+Fillings = list[tuple[list[int], int]]
+
+
 def best_filling(room: int, counts: np.ndarray) -> list[int]:
     """Lengths, largest first, that fill ``room`` with the least waste; ``counts[n]`` pieces of length n are left.
 
@@ -165,28 +173,146 @@ def best_filling(room: int, counts: np.ndarray) -> list[int]:
     return filling
 
 
-def plan_fillings(lengths: dict[int, int], capacity: int) -> list[tuple[int, int, int, int]]:
-    """Runs ``(length, pieces, first sequence, offset)`` that place every piece, in order per length.
+def _apply(counts: np.ndarray, filling: list[int], times: int) -> None:
+    """Take the pieces of ``times`` fillings; give them back if it is negative."""
+    used, uses = np.unique(filling, return_counts=True)
+    counts[used] -= uses * times
 
-    Each round completes a sequence around the largest piece left and repeats it while its lengths last.
-    """
-    counts = np.zeros(capacity + 1, dtype=np.int64)
-    for length, n in lengths.items():
-        counts[length] = n
-    runs, sequence = [], 0
+
+def _often(counts: np.ndarray, filling: list[int]) -> int:
+    """How many such fillings the pieces left can make."""
+    used, uses = np.unique(filling, return_counts=True)
+    return int((counts[used] // uses).min())
+
+
+def _least_waste(counts: np.ndarray, capacity: int) -> Fillings:
+    """Around the largest piece left always the filling of least waste, used while its lengths last."""
+    counts, found = counts.copy(), []
     for largest in range(capacity, 0, -1):
         while counts[largest]:
             counts[largest] -= 1
             filling = [largest, *best_filling(capacity - largest, counts)]
             counts[largest] += 1
-            used, uses = np.unique(filling, return_counts=True)
-            times = int((counts[used] // uses).min())
-            offset = 0
-            for length in filling:
-                runs.append((length, times, sequence, offset))
-                offset += length
-            counts[used] -= uses * times
-            sequence += times
+            times = _often(counts, filling)
+            _apply(counts, filling, times)
+            found.append((filling, times))
+    return found
+
+
+def _best_fit(counts: np.ndarray, capacity: int) -> Fillings:
+    """Best fit, largest pieces first, for all sequences with equal room at once."""
+    rooms: list[Fillings] = [[] for _ in range(capacity + 1)]
+    for length in range(capacity, 0, -1):
+        left, room = int(counts[length]), length
+        while left:
+            while room < capacity and not rooms[room]:
+                room += 1
+            filling, times = rooms[room].pop() if rooms[room] else ([], left)
+            each = min(room // length, left)  # the next piece fits best where the last one went
+            now = min(times, left // each)
+            if times > now and filling:
+                rooms[room].append((filling, times - now))
+            rooms[room - each * length].append((filling + [length] * each, now))
+            left -= now * each
+            room = length
+    return [entry for entries in rooms for entry in entries]
+
+
+def _undominated_fillings(room: int, counts: np.ndarray, most_waste: int) -> Iterator[list[int]]:
+    """Fillings of ``room`` that waste at most ``most_waste``, least waste first.
+
+    A filling is left out if one of its pieces, or none, could be exchanged for a larger one that is left: what
+    the exchange sets free fits wherever the larger piece would have gone.
+    """
+    lengths = np.flatnonzero(counts[: room + 1]).tolist()[::-1]
+    every, reached = (1 << (room + 1)) - 1, [1]
+    for length in reversed(lengths):
+        sums = reached[-1]
+        for _ in range(min(int(counts[length]), room // length)):
+            more = (sums | sums << length) & every
+            if more == sums:
+                break
+            sums = more
+        reached.append(sums)
+    reached.reverse()  # reached[i]: sums of the pieces from lengths[i] on
+
+    def exact(at: int, total: int) -> Iterator[list[int]]:
+        if not total:
+            yield []
+            return
+        for i in range(at, len(lengths)):
+            if not reached[i] >> total & 1:
+                return
+            for uses in range(min(int(counts[lengths[i]]), total // lengths[i]), 0, -1):
+                rest = total - uses * lengths[i]
+                if reached[i + 1] >> rest & 1:
+                    yield from ([lengths[i]] * uses + tail for tail in exact(i + 1, rest))
+
+    for waste in range(min(most_waste, room) + 1):
+        for filling in exact(0, room - waste):
+            unused = {n for n in lengths if counts[n] > filling.count(n)}
+            if not any(n + more in unused for n in {0, *filling} for more in range(1, waste + 1)):
+                yield filling
+
+
+def _complete(counts: np.ndarray, capacity: int, best: Fillings) -> Fillings:
+    """A solution with fewer sequences than ``best`` if the search finds one in its steps."""
+    counts, total = counts.copy(), int(counts @ np.arange(capacity + 1))
+    fewest, path, used, waste = sum(times for _, times in best), [], 0, 0
+    levels: list[Iterator[list[int]]] = []
+
+    def open_level() -> None:
+        largest = int(np.flatnonzero(counts)[-1])
+        counts[largest] -= 1
+        around = _undominated_fillings(capacity - largest, counts.copy(), (fewest - 1) * capacity - total - waste)
+        counts[largest] += 1
+        levels.append([largest, *filling] for filling in around)
+
+    open_level()
+    for _ in range(_SEARCH_STEPS):
+        if not levels or fewest * capacity - total < capacity:
+            break
+        filling = next(levels[-1], None)
+        lost = 0 if filling is None else capacity - sum(filling)
+        if filling is None or waste + lost > (fewest - 1) * capacity - total:
+            levels.pop()
+            if path:
+                last, times = path.pop()
+                _apply(counts, last, -times)
+                used, waste = used - times, waste - times * (capacity - sum(last))
+            continue
+        often = _often(counts, filling)
+        times = often // 2 if often > 8 else 1  # what is left can still be filled otherwise
+        if waste + times * lost > (fewest - 1) * capacity - total:
+            times = 1
+        _apply(counts, filling, times)
+        path.append((filling, times))
+        used, waste = used + times, waste + times * lost
+        if counts.any():
+            open_level()
+            continue
+        best, fewest = list(path), used
+        last, times = path.pop()
+        _apply(counts, last, -times)
+        used, waste = used - times, waste - times * (capacity - sum(last))
+    return best
+
+
+def plan_fillings(lengths: dict[int, int], capacity: int) -> list[tuple[int, int, int, int]]:
+    """Runs ``(length, pieces, first sequence, offset)`` that place every piece, in order per length."""
+    counts = np.zeros(capacity + 1, dtype=np.int64)
+    for length, n in lengths.items():
+        counts[length] = n
+    if not counts.any():
+        return []
+    best = min(_best_fit(counts, capacity), _least_waste(counts, capacity), key=lambda found: sum(times for _, times in found))
+    runs, sequence = [], 0
+    for filling, times in _complete(counts, capacity, best):
+        offset = 0
+        for length in filling:
+            runs.append((length, times, sequence, offset))
+            offset += length
+        sequence += times
     return runs
 
 

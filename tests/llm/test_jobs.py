@@ -5,6 +5,7 @@ import os
 import re
 import textwrap
 import zlib
+from collections import Counter
 from importlib import resources
 from itertools import pairwise
 
@@ -217,6 +218,41 @@ def test_a_filling_wastes_as_little_as_possible():
         assert all(filling.count(n) <= counts[n] for n in filling)
 
 
+def _planned(lengths, capacity):
+    """Number of sequences, after checking that every piece has a place and none overlap."""
+    runs = plan_fillings(Counter(lengths), capacity)
+    rows = sorted((first + i, offset, length) for length, pieces, first, offset in runs for i in range(pieces))
+    assert sorted(length for _, _, length in rows) == sorted(lengths)
+    for (sequence, offset, length), (following, start, _) in pairwise([*rows, (None, 0, 0)]):
+        assert start == (offset + length if following == sequence else 0) and offset + length <= capacity
+    return len({r[0] for r in rows})
+
+
+def _fewest_sequences(lengths, capacity):
+    """The optimum, by the best way to fill sequences with every subset of the pieces."""
+    best = {0: (1, 0)}  # subset: sequences, and what the last of them holds
+    for subset in range(1, 1 << len(lengths)):
+        options = []
+        for i, length in enumerate(lengths):
+            if subset >> i & 1:
+                n, held = best[subset ^ (1 << i)]
+                options.append((n, held + length) if held + length <= capacity else (n + 1, length))
+        best[subset] = min(options)
+    return best[(1 << len(lengths)) - 1][0]
+
+
+def test_packing_finds_the_fewest_sequences():
+    assert _planned([41, 53, 39, 49, 51, 17, 40, 35, 27, 35, 33, 37, 51, 52], 100) == 6
+    rng = np.random.default_rng(12)
+    for capacity in (10, 25, 100):
+        for _ in range(40):
+            lengths = rng.integers(1 + capacity // 8, 1 + capacity * 3 // 4, 10).tolist()
+            assert _planned(lengths, capacity) == _fewest_sequences(lengths, capacity)
+    many = rng.integers(1, 2049, 30_000).tolist()  # lengths this even fill nearly all room
+    assert _planned(many, 2048) <= 1.01 * sum(many) / 2048
+    assert _planned([700] * 5001, 2048) == 2501
+
+
 def test_mix_meets_its_targets(spark):
     sizes = np.random.default_rng(6).integers(0, 500, 900)
     rows = [(i, None if i % 3 == 0 else f"s{i % 3}", int(n), 0.5 + i % 4) for i, n in enumerate(sizes)]
