@@ -20,9 +20,14 @@ _OPEN, _CLOSE, _END = "<|", "|>", "<|end|>\n"
 _TURN = re.compile(r"<\|(.*?)\|>\n(.*?)<\|end\|>\n", re.DOTALL)
 
 
+#: Strings that steer common chat templates, this one's marks first; none of them may reach a model from a text.
+CONTROL_STRINGS = (_OPEN, _CLOSE, "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<start_of_turn>", "<end_of_turn>")
+_CONTROL = re.compile(f"(?={'|'.join(map(re.escape, CONTROL_STRINGS))}).", re.DOTALL)
+
+
 def escape(text: str) -> str:
-    """The text with every control mark broken up by a backslash; ``unescape`` restores it exactly."""
-    return text.replace("\\", "\\\\").replace(_OPEN, "<\\|").replace(_CLOSE, "|\\>")
+    """The text with every control string broken up by a backslash; ``unescape`` restores it exactly."""
+    return _CONTROL.sub(r"\g<0>\\", text.replace("\\", "\\\\"))
 
 
 def unescape(text: str) -> str:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from roadhealth.llm.components import connected_components
 from roadhealth.llm.hashing import WordHashes, mix, slices
+from roadhealth.llm.skew import join_hot_keys
 from roadhealth.llm.text import text_or_empty
 from roadhealth.workspace import materialize
 
@@ -319,11 +320,11 @@ def near_duplicate_groups(
     more = materialize(_overlaps(between, sets, percent), "links")
     groups = connected_components(links.union(more.filter("linked").select("a", "b")))
 
-    firsts = digests.filter("size > 0").groupBy("print", "print2").agg(F.min("key").alias("first"))
+    firsts = digests.filter("size > 0").groupBy("print", "print2").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n_rows"))
     components = firsts.join(groups, F.col("first") == F.col("node"), "left").select(
-        "print", "print2", F.coalesce("component", "first").alias("component")
+        "print", "print2", F.coalesce("component", "first").alias("component"), "n_rows"
     )
-    return digests.join(components, ["print", "print2"], "left").select(
+    return join_hot_keys(digests, materialize(components, "components"), ["print", "print2"], "left").select(
         F.col("key").alias(key), F.col("size").alias("n_ngrams"),
         F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("key")).alias("component"),
     )

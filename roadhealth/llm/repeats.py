@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadhealth.llm.hashing import WordHashes, mix, slices
+from roadhealth.llm.skew import join_hot_keys
 from roadhealth.llm.text import text_or_empty
 from roadhealth.workspace import materialize
 
@@ -149,9 +150,12 @@ def repeated_passages(documents: DataFrame, window: int = 50, key: str = "doc_id
     candidates = materialize(documents.join(alive, "key"), "candidates")
 
     windows = materialize(_extended(candidates, window), "windows")
-    earliest = windows.groupBy("hash", "check").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low <> high")
+    earliest = (
+        windows.groupBy("hash", "check").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count(F.lit(1)).alias("n_rows"))
+        .filter("low <> high").drop("high")
+    )
     later = (
-        windows.join(earliest, ["hash", "check"]).filter("key > low").groupBy("key").agg(F.collect_list("place").alias("places"))
+        join_hot_keys(windows, materialize(earliest, "earliest"), ["hash", "check"]).filter("key > low").groupBy("key").agg(F.collect_list("place").alias("places"))
     )
     cut = _without(candidates.drop("places").join(later, "key"), window)
 

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadhealth.llm.chat import escape, fold_events, formatted_chats, parse, render, unescape
+from roadhealth.llm.chat import CONTROL_STRINGS, escape, fold_events, formatted_chats, parse, render, unescape
 from roadhealth.llm.hashing import slices
 from roadhealth.llm.licences import find_licences, known_digests
 from roadhealth.llm.maxscore import quantised, top_k
@@ -25,6 +25,7 @@ from roadhealth.llm.quality import keep_good, quality_verdicts
 from roadhealth.llm.repeats import repeated_passages
 from roadhealth.llm.secrets import mask_live_secrets, scan_secrets, span_list
 from roadhealth.llm.sharding import hilbert_index, hilbert_shards
+from roadhealth.llm.skew import join_hot_keys
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, key string, size int"
 
@@ -369,6 +370,27 @@ def test_events_fold_into_final_messages(spark):
     assert unescape(escape("<|a|>\\|\\><")) == "<|a|>\\|\\><"
 
 
+def test_no_control_string_survives_escaping():
+    """Texts made up of pieces of control strings."""
+    rng = np.random.default_rng(13)
+    parts = [*CONTROL_STRINGS, "\\", "<", "|", ">", "/", "s>", "[", "INST]", "<<", "SYS>>", "x", "\n"]
+    for _ in range(5000):
+        text = "".join(rng.choice(parts, rng.integers(0, 7)))
+        escaped = escape(text)
+        assert unescape(escaped) == text and not any(c in escaped for c in CONTROL_STRINGS)
+
+
+def test_joins_keep_all_rows_of_hot_keys(spark):
+    rows = spark.createDataFrame([(i, 0 if i % 3 else i) for i in range(6000)] + [(-1, None)], "id long, k long")
+    table = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n_rows"), F.min("id").alias("low")).filter("k is not null and k % 2 = 0")
+    low = {r.k: r.low for r in table.collect()}
+    every = rows.collect()
+    found = [tuple(r) for r in join_hot_keys(rows, table, ["k"]).select("id", "low").collect()]
+    assert sorted(found) == sorted((r.id, low[r.k]) for r in every if r.k in low)
+    found = {r.id: r.low for r in join_hot_keys(rows, table, ["k"], "left").collect()}
+    assert found == {r.id: low.get(r.k) for r in every}
+
+
 def test_checksum_is_that_of_the_text(documents, texts):
     sums = documents.select("doc_id", F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("c")).collect()
     assert {r.doc_id: r.c for r in sums} == {i: zlib.crc32((t or "").encode()) for i, t in texts.items()}
