@@ -22,7 +22,8 @@ _TURN = re.compile(r"<\|(.*?)\|>\n(.*?)<\|end\|>\n", re.DOTALL)
 
 #: Strings that steer common chat templates, this one's marks first; none of them may reach a model from a text.
 CONTROL_STRINGS = (_OPEN, _CLOSE, "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<start_of_turn>", "<end_of_turn>")
-_CONTROL = re.compile(f"(?={'|'.join(map(re.escape, CONTROL_STRINGS))}).", re.DOTALL)
+# The first character stands before the look-ahead, so that other characters are skipped quickly.
+_CONTROL = re.compile("|".join(f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in CONTROL_STRINGS))
 
 
 def escape(text: str) -> str:
