@@ -2,7 +2,7 @@
 
 Each function takes a ``SparkSession`` and the folder holding the project tables (one Parquet dataset
 per table: ``admissions``, ``vehicle_fleet``, ``traffic_accidents``, ``works_portfolio``,
-``death_counts``, ``death_rates``) and returns the job's result as a DataFrame. Jobs that write to the
+``death_counts``, ``death_rates``, ``admission_residences``, ``accident_victims``) and returns the job's result as a DataFrame. Jobs that write to the
 silver layer write into a fresh folder under the session's shared checkpoint folder
 (``spark.checkpoint.dir``) unless a ``silver_root`` is given, and return what they wrote, read back.
 """
@@ -21,9 +21,11 @@ from roadhealth.plans import (
     analytics,
     burden,
     conform,
+    forecasts,
     indicators,
     loaders,
     municipalities,
+    people,
     quality,
     reports,
     trends,
@@ -515,3 +517,43 @@ def growth_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_admission_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months in which a state's land-transport admissions exceed those of earlier years' same months."""
     return trends.monthly_admission_alerts(admissions_per_month(spark, tables_dir))
+
+
+# People and hospitals -----------------------------------------------------------------------------
+
+
+def admission_rates_by_residence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land-transport admissions per inhabitant by where the injured live, and how many are treated elsewhere."""
+    return people.admission_rates_by_residence(
+        _national_admissions(spark, tables_dir), read_table(spark, tables_dir, tables.RESIDENCES), _fleet(spark, tables_dir)
+    )
+
+
+def casualties_by_road_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Casualties of each road-user type beside the fleet of the matching vehicle type."""
+    return people.casualties_by_road_user(read_table(spark, tables_dir, tables.VICTIMS), _fleet(spark, tables_dir))
+
+
+def hospital_deaths_vs_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hospital's deaths among land-transport admissions beside those its patients lead one to expect."""
+    return people.hospital_deaths_vs_expected(_national_admissions(spark, tables_dir))
+
+
+# Effects and forecasts ----------------------------------------------------------------------------
+
+
+def works_effect_on_casualties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of casualty rates around finished works beside that of a similar municipality without any."""
+    return works_impact.works_effect_on_casualties(
+        _works(spark, tables_dir), _accidents(spark, tables_dir), _fleet(spark, tables_dir)
+    )
+
+
+def admissions_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land-transport admissions per state and month of admission, completed for those still to be processed."""
+    return forecasts.admissions_nowcast(_national_admissions(spark, tables_dir))
+
+
+def admissions_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land-transport admissions expected in each state's monthly files of 2022, with a 90% range."""
+    return forecasts.admissions_forecast(admissions_per_month(spark, tables_dir))

@@ -10,6 +10,8 @@ ACCIDENTS = "traffic_accidents"
 WORKS = "works_portfolio"
 DEATH_COUNTS = "death_counts"
 DEATH_RATES = "death_rates"
+RESIDENCES = "admission_residences"
+VICTIMS = "accident_victims"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

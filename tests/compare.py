@@ -15,6 +15,8 @@ TABLES = (
     "works_portfolio",
     "death_counts",
     "death_rates",
+    "admission_residences",
+    "accident_victims",
 )
 
 
