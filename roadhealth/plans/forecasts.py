@@ -80,20 +80,19 @@ def admissions_forecast(per_month: DataFrame, year: int = 2022, decay: float = 0
         .groupBy("target", "mes")
         .agg(F.try_divide(F.sum(F.col("w") * F.col("n_rows")), F.sum(F.col("w") * F.col("level"))).alias("season"))
     )
-    months = levels.select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).cast("long").alias("mes"))
+    months = levels.select("*", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(12).cast("long"))).alias("mes"))
     expected = months.join(seasons, ["target", "mes"], "left").select(
         "uf", F.col("target").alias("ano"), "mes", (F.col("level") * F.coalesce("season", F.lit(1.0))).alias("previsto")
     )
     # Counts vary by chance as much as their mean; what past errors exceed that by grows with its square.
     error = F.pow(F.col("n_rows") - F.col("previsto"), 2) - F.col("previsto")
-    excess = expected.join(seen, ["uf", "ano", "mes"]).agg(
-        F.greatest(F.lit(0.0), F.coalesce(F.try_divide(F.sum(error), F.sum(F.pow("previsto", F.lit(2)))), F.lit(0.0))).alias("excess")
-    )
+    share = F.try_divide(F.sum(error), F.sum(F.pow("previsto", F.lit(2))))
+    excess = expected.join(seen, ["uf", "ano", "mes"]).groupBy(F.lit(year).cast("long").alias("ano")).agg(share.alias("excess"))
     p = F.col("previsto")
     # At least one admission more or less: a state without any so far may still get one.
-    reach = F.greatest(F.lit(1.0), deviations * F.sqrt(p + F.col("excess") * p * p))
+    reach = F.greatest(F.lit(1.0), deviations * F.sqrt(p + F.greatest(F.lit(0.0), "excess") * p * p))
     return (
         expected.where(F.col("ano") == year)
-        .join(F.broadcast(excess))  # a single row
+        .join(excess, "ano", "left")
         .select("uf", "ano", "mes", "previsto", F.greatest(F.lit(0.0), p - reach).alias("minimo"), (p + reach).alias("maximo"))
     )
