@@ -1,8 +1,8 @@
 """Byte-level BPE: texts to token ids and back, by joins with the merge table.
 
-Every task keeps an in-process database with the vocabulary and its merges. The bytes of new words are rows of
-one table; a recursive query joins neighbours with the merges and contracts each word's leftmost pair of least
-rank until no pair is left. Ids are decoded by a join with the vocabulary, put together in their order.
+Every encoding task keeps an in-process database with the merges. The bytes of new words are rows of one table; a
+recursive query joins neighbours with the merges and contracts each word's leftmost pair of least rank until no
+pair is left. Ids are decoded by looking them up in the vocabulary, put together in their order.
 """
 
 from __future__ import annotations
@@ -19,12 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadhealth.llm.text import text_or_empty
-from roadhealth.llm.words import byte_slices
-
-#: Words whose token ids a Python worker remembers, at about 200 bytes each; beyond it the memory starts afresh.
-_KNOWN_WORDS = 1_200_000
-#: New words contracted together, and tokens decoded together, which bound the database's tables.
-_WORDS_AT_ONCE, _TOKENS_AT_ONCE = 200_000, 500_000
+from roadhealth.llm.words import as_list, byte_slices
+
+#: Words whose token ids a Python worker remembers, at about 200 bytes each; beyond it those not met lately are forgotten.
+_KNOWN_WORDS = 600_000
+#: New words contracted together, which bound the database's tables.
+_WORDS_AT_ONCE = 50_000
+#: Bytes of text cut into words together; the arrays this takes are many times as large.
+_SLICE_BYTES = 1 << 20
+#: Tokens decoded together, unless one text has more.
+_TOKENS_AT_ONCE = 1_000_000
 #: Bytes from which on equal pairs of a word are contracted together; one at a time would take a step for each.
 _LONG_WORD = 40
 
@@ -68,9 +72,6 @@ _EQUAL_PAIRS = _RECURSION.format(
     FROM pairs JOIN best USING (word) LEFT JOIN chosen ON kept = place
     WHERE place NOT IN (SELECT gone FROM chosen)"""
 )
-_DECODE = """
-SELECT part, string_agg(hex, '' ORDER BY place) AS hex
-FROM tokens JOIN vocabulary USING (token) GROUP BY part ORDER BY part"""
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -141,12 +142,12 @@ class _Tables:
         first, second, merged = np.array(merges, dtype=np.int32).reshape(-1, 3).T
         # Equal pairs must be contracted one by one where the new token makes a pair of lower rank.
         lower = {int(t) for pair in (first, second) for t in pair[merged < pair]}
-        self.known = {t: np.uint32(rank).tobytes() for t, rank in ranks.items()}
-        self._own = len(self.known)
+        self._whole = {t: np.uint32(rank).tobytes() for t, rank in ranks.items()}  # words that are tokens themselves
+        self.known = self._whole.copy()
+        self._older: dict[bytes, bytes] = {}
         self._bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": tempfile.gettempdir()})
         self._keep("merges", first=first, second=second, merged=merged, alone=np.isin(merged, list(lower)))
-        self._keep("vocabulary", token=np.array([*ranks.values()], dtype=np.int32), hex=[t.hex() for t in ranks])
 
     def _keep(self, name: str, **columns) -> None:
         self._db.register("given", pa.table(columns))
@@ -167,21 +168,16 @@ class _Tables:
 
     def learn(self, words: list[bytes]) -> None:
         """Find the token ids of the words that are new."""
+        if len(self.known) - len(self._whole) > _KNOWN_WORDS // 2:
+            self.known, self._older = self._whole.copy(), self.known
         new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > _KNOWN_WORDS:
-            self.known = dict(list(self.known.items())[: self._own])
-            new = [w for w in words if w not in self.known]
+        self.known.update((w, self._older[w]) for w in new if w in self._older)
+        new = [w for w in new if w not in self._older]
         short, long = [w for w in new if len(w) < _LONG_WORD], [w for w in new if len(w) >= _LONG_WORD]
         for own, query in ((short, _ONE_PAIR), (long, _EQUAL_PAIRS)):
             for at in range(0, len(own), _WORDS_AT_ONCE):
                 self._contract(own[at : at + _WORDS_AT_ONCE], query)
 
-    def decode(self, tokens: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-        """The numbers of the parts that have tokens, and their bytes."""
-        self._keep("tokens", token=tokens.astype(np.int32), part=parts, place=np.arange(len(tokens), dtype=np.int32))
-        found = self._db.execute(_DECODE).fetchnumpy()
-        return np.asarray(found["part"]), [bytes.fromhex(h) for h in found["hex"]]
-
 
 @lru_cache(maxsize=1)
 def _tables(path: str) -> _Tables:
@@ -189,12 +185,44 @@ def _tables(path: str) -> _Tables:
     return _Tables(path)
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(path: str) -> pa.Array:
+    """The bytes of every id, and an empty entry for ids that the vocabulary lacks at the end."""
+    ranks = read_ranks(path)
+    tokens = [b""] * (max(ranks.values(), default=-1) + 2)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return pa.array(tokens, pa.large_binary())
+
+
+def _decoded(tokens: np.ndarray, offsets: np.ndarray, vocabulary: pa.Array) -> pa.Array:
+    """The bytes of each text; ``offsets`` tell where its tokens begin."""
+    found = vocabulary.take(pa.array(np.minimum(tokens, len(vocabulary) - 1)))
+    ends = np.frombuffer(found.buffers()[1], dtype=np.int64)[offsets]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(ends), found.buffers()[2]])
+
+
+def _decoded_parts(batch: pa.RecordBatch, vocabulary: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The batch with its texts, in parts of few enough tokens to need little memory."""
+    ids = pc.fill_null(batch["ids"], b"").cast(pa.large_binary())
+    offsets = np.frombuffer(ids.buffers()[1], dtype=np.int64)[ids.offset : ids.offset + len(ids) + 1] // 4
+    tokens, first = np.frombuffer(ids.buffers()[2] or b"", dtype="<u4"), 0
+    while first < len(batch):
+        end = max(int(np.searchsorted(offsets, offsets[first] + _TOKENS_AT_ONCE, side="right")) - 1, first + 1)
+        end = min(end, len(batch))
+        own = offsets[first : end + 1]
+        texts = _decoded(tokens[own[0] : own[-1]], own - own[0], vocabulary).cast(pa.binary())
+        part = batch.slice(first, end - first)
+        yield pa.RecordBatch.from_arrays([part["key"], part["ids"], texts], ["key", "ids", "decoded"])
+        first = end
+
+
 def _encoded(data: np.ndarray, offsets: np.ndarray, tables: _Tables) -> pa.Array:
     """Little-endian unsigned 32-bit ids of each text."""
     starts = split_starts(data, offsets)
     bounds = np.append(starts, len(data)).astype(np.int32)
     words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
-    own = words.dictionary.to_pylist()
+    own = as_list(words.dictionary)
     tables.learn(own)
     ids = [tables.known[w] for w in own]
     lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
@@ -217,7 +245,7 @@ def encode_texts(documents: DataFrame, ranks: str, key: str = "doc_id", text: st
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = _tables(ranks)
         for batch in batches:
-            for first, data, offsets in byte_slices(batch["text"]):
+            for first, data, offsets in byte_slices(batch["text"], _SLICE_BYTES):
                 n = len(offsets) - 1
                 ids = _encoded(data, offsets, tables) if len(data) else pa.repeat(pa.scalar(b"", pa.large_binary()), n)
                 yield pa.RecordBatch.from_arrays([batch["key"].slice(first, n), ids.cast(pa.binary())], ["key", "ids"])
@@ -231,19 +259,9 @@ def decode_ids(encoded: DataFrame, ranks: str, key: str = "doc_id") -> DataFrame
     """``(key, ids, decoded)``: the bytes that each row's ``ids`` stand for; none for null ids."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = _tables(ranks)
+        vocabulary = _vocabulary(ranks)
         for batch in batches:
-            ids = pc.fill_null(batch["ids"], b"").cast(pa.large_binary())
-            offsets = np.frombuffer(ids.buffers()[1], dtype=np.int64)[ids.offset : ids.offset + len(ids) + 1] // 4
-            tokens = np.frombuffer(ids.buffers()[2] or b"", dtype="<u4")
-            texts: list[list[bytes]] = [[] for _ in range(len(batch))]
-            for at in range(int(offsets[0]), int(offsets[-1]), _TOKENS_AT_ONCE):
-                end = min(at + _TOKENS_AT_ONCE, int(offsets[-1]))
-                rows = np.searchsorted(offsets, np.arange(at, end), side="right") - 1
-                for row, part in zip(*tables.decode(tokens[at:end], rows), strict=True):
-                    texts[row].append(part)
-            decoded = pa.array([b"".join(parts) for parts in texts], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["key"], batch["ids"], decoded], ["key", "ids", "decoded"])
+            yield from _decoded_parts(batch, vocabulary)
 
     rows = encoded.select(F.col(key).alias("key"), "ids")
     kind = rows.schema["key"].dataType.simpleString()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,8 +54,15 @@ def _cut(data: np.ndarray, offsets: np.ndarray, first_row: int, kinds: np.ndarra
     return Words(words, rows + first_row, np.cumsum(kind == _BREAK, dtype=np.int64)[starts] + rows)
 
 
-def byte_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(first row, bytes, offsets of the texts)`` over slices of about 4 MB of a column of non-null texts.
+def as_list(words: pa.Array) -> list[bytes]:
+    """The values of a binary array without nulls, several times faster than ``to_pylist``."""
+    offsets = np.frombuffer(words.buffers()[1] or b"\0" * 4, dtype=np.int32)[words.offset : words.offset + len(words) + 1]
+    data = bytes(words.buffers()[2] or b"")
+    return [data[a:b] for a, b in pairwise(offsets.tolist())]
+
+
+def byte_slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(first row, bytes, offsets of the texts)`` over slices of about ``size`` bytes of a column of non-null texts.
 
     A slice holds at least one text, however long it is.
     """
@@ -65,7 +73,7 @@ def byte_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + n + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     while first < n:
-        end = int(np.searchsorted(offsets, offsets[first] + _SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         end = min(max(end, first + 1), n)
         own = offsets[first : end + 1]
         yield first, data[own[0] : own[-1]], own - own[0]

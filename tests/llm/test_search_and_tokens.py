@@ -7,10 +7,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from roadhealth.llm import ranking
+from roadhealth.llm import byte_pairs, ranking
 from roadhealth.llm.byte_pairs import decode_ids, encode_texts, read_ranks
 from roadhealth.llm.collocations import collocations
 from roadhealth.llm.ranking import ranked_documents
@@ -123,3 +124,25 @@ def test_empty_tables_give_no_rows(spark, job):
 def test_empty_table_has_no_tokens(spark):
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
     assert decode_ids(encode_texts(spark.createDataFrame([], DOCUMENTS), path), path).count() == 0
+
+
+def test_few_tokens_are_decoded_at_once(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "_TOKENS_AT_ONCE", 5)
+    ids = [np.array(i, "<u4").tobytes() for i in ([0, 1, 2], [], [2, 1], [1] * 9, [0])] + [None]
+    batch = pa.record_batch({"key": list(range(6)), "ids": pa.array(ids, pa.binary())})
+    parts = list(byte_pairs._decoded_parts(batch, pa.array([b"a", b"bc", b"\xff", b""], pa.large_binary())))
+    assert [len(p) for p in parts] == [3, 1, 2]
+    assert [t for p in parts for t in p["decoded"].to_pylist()] == [b"abc\xff", b"", b"\xffbc", b"bc" * 9, b"a", b""]
+
+
+def test_forgotten_words_keep_their_tokens(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "_KNOWN_WORDS", 100)
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
+    ranks = read_ranks(path)
+    library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    tables = byte_pairs._Tables(path)
+    for first in (0, 40, 80, 120, 0, 20):
+        words = [f"xq{'zj' * (i % 7)}{chr(97 + i % 26)}w" for i in range(first, first + 40)] + ["the", " of"]
+        tables.learn(list(dict.fromkeys(w.encode() for w in words)))
+        assert all(np.frombuffer(tables.known[w.encode()], "<u4").tolist() == library.encode_ordinary(w) for w in words)
+        assert len(tables.known) <= len(ranks) + 100
