@@ -21,26 +21,61 @@ from pyspark.sql import functions as F
 
 from roadhealth.llm.ordering import with_positions
 from roadhealth.llm.text import text_or_empty
+from roadhealth.llm.words import as_list, byte_slices
 
 #: Words whose token ids a Python worker remembers, at about 200 bytes each; beyond it the memory starts afresh.
 _KNOWN_WORDS = 1_500_000
-#: Symbols that, in a row at the end of a word, are split off it together.
-_CLOSING = b".,;:!?#*$%&|"
 #: New words handed to the tokenizer together; one call for each would cost more than the words.
 _WORDS_AT_ONCE = 2_000
-_SLICE_CHARS = 2_000_000
-
-
-def _parts(word: bytes) -> tuple[bytes, bytes, bool]:
-    """The word in lower case, the symbols that close it, and whether the rest is Latin letters alone.
-
-    Other words stay whole: case and accents may change how the tokenizer splits them.
+#: Bytes of text cut into words together; every different word of such a slice is looked up once.
+_SLICE_BYTES = 8 << 20
+_GAPS = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+#: Symbols that, in a short row at the end of a word, are split off it together.
+_CLOSING, _LONGEST_CLOSING = np.isin(np.arange(256), list(b".,;:!?#*$%&|")), 4
+_LETTER_OR_DIGIT = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
+
+
+def _ends_in_letter(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether a Latin letter or a digit stands before each end; other signs may belong together with what follows."""
+    last, before = data[ends - 1], data[np.maximum(ends - 2, starts)]
+    accented = (last >= 0x80) & (before >= 0xC3) & (before <= 0xC5)
+    for lead, sign in b"\xc3\x97", b"\xc3\xb7", b"\xc4\xb0":  # two symbols, and the I whose dot becomes a sign of its own
+        accented &= (before != lead) | (last != sign)
+    return _LETTER_OR_DIGIT[last] | accented
+
+
+def _split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Words of UTF-8 texts, closing symbols apart, and how many come before each of the ``offsets``."""
+    solid = ~_GAPS[data]
+    begins, ends = solid.copy(), solid.copy()
+    begins[1:] &= ~solid[:-1]
+    ends[:-1] &= ~solid[1:]
+    edges = offsets[(offsets > 0) & (offsets < len(data))]
+    begins[edges] = solid[edges]
+    ends[edges - 1] = solid[edges - 1]
+    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    stems = stops.copy()
+    for _ in range(_LONGEST_CLOSING):
+        stems -= _CLOSING[data[stems - 1]] & (stems - 1 > starts)
+    apart = (stems < stops) & _ends_in_letter(data, starts, stems)
+    bounds = np.zeros(len(starts) + 1, dtype=np.int64)
+    np.cumsum(stops - starts, out=bounds[1:])
+    closings = np.flatnonzero(apart)
+    cuts = np.insert(bounds, closings + 1, bounds[closings] + (stems - starts)[closings]).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data[solid])])
+    first = np.searchsorted(starts, offsets)
+    return words, first + np.append(0, np.cumsum(apart))[first]
+
+
+def _lower_letters(word: bytes) -> bytes | None:
+    """The word in lower case if it is Latin letters alone.
+
+    Other words stay as they are: case and accents may change how the tokenizer splits them.
     """
-    stem = word.rstrip(_CLOSING)
-    core = stem.decode().lower()
-    if core.isalpha() and max(core) < "\u0250":
-        return core.encode(), word[len(stem) :], True
-    return word, b"", False
+    if word.isalpha():
+        return word.lower()
+    core = word.decode().lower()
+    return core.encode() if core.isalpha() and max(core) < "\u0250" else None
 
 
 class _WordTokens:
@@ -75,22 +110,24 @@ class _WordTokens:
             packed = ids.tobytes()
             self._known.update((w, packed[4 * a : 4 * b]) for w, (a, b) in zip(group, pairwise(cuts), strict=True))
 
-    def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        split = [t.encode().split() for t in texts]
-        words = set().union(*split)
-        new = words.difference(self._known)
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:
+        """Little-endian unsigned 32-bit ids of each of the UTF-8 texts that ``offsets`` delimit."""
+        words, first = _split_words(data, offsets)
+        coded = words.dictionary_encode()
+        own = as_list(coded.dictionary)
+        new = [w for w in own if w not in self._known]
         if len(self._known) + len(new) > _KNOWN_WORDS:
-            self._known, new = {}, words
-        # Most new words are known ones with another case or closing symbols, which have tokens of their own.
-        parts = {word: _parts(word) for word in new}
-        letters = {core for core, _, plain in parts.values() if plain}
-        others = {core for core, _, plain in parts.values() if not plain} | {marks for _, marks, _ in parts.values() if marks}
-        self._learn(list(letters.difference(self._known)), letters=True)
-        self._learn(list(others.difference(self._known)), letters=False)
-        self._known.update((w, self._known[core] + self._known.get(marks, b"")) for w, (core, marks, _) in parts.items())
-        for own in split:
-            yield b"".join(map(self._known.__getitem__, own))
+            self._known, new = {}, own
+        # Many new words are known ones with another case.
+        lower = {word: _lower_letters(word) for word in new}
+        self._learn([w for w in {*lower.values()} if w is not None and w not in self._known], letters=True)
+        self._learn([word for word, letters in lower.items() if letters is None], letters=False)
+        self._known.update((word, self._known[letters]) for word, letters in lower.items() if letters is not None)
+        ids = pa.array([self._known[w] for w in own], pa.large_binary()).take(coded.indices)
+        ends = np.frombuffer(ids.buffers()[1], dtype=np.int64)[first].tolist() if len(ids) else [0] * len(offsets)
+        packed = memoryview(ids.buffers()[2] or b"")
+        for start, end in pairwise(ends):
+            yield bytes(packed[start:end])
 
 
 @lru_cache(maxsize=1)
@@ -113,14 +150,9 @@ def tokenize_pieces(
         tokens = _word_tokens(tokenizer)
         closing = np.asarray([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            texts, first = batch["text"].to_pylist(), 0
-            while first < len(texts):
-                end, chars = first, 0
-                while end < len(texts) and (end == first or chars + len(texts[end]) <= _SLICE_CHARS):
-                    chars += len(texts[end])
-                    end += 1
+            for first, data, offsets in byte_slices(batch["text"], _SLICE_BYTES):
                 rows: list[tuple[int, int, bytes]] = []
-                for i, ids in enumerate(tokens.encode(texts[first:end]), first):
+                for i, ids in enumerate(tokens.encode(data, offsets), first):
                     ids += closing
                     rows += [(i, at // (4 * capacity), ids[at : at + 4 * capacity]) for at in range(0, len(ids), 4 * capacity)]
                 pieces = np.asarray([r[1] for r in rows], dtype=np.int32)
@@ -132,7 +164,6 @@ def tokenize_pieces(
                     ],
                     ["key", "piece", "start", "length", "ids"],
                 )
-                first = end
 
     rows = documents.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from roadhealth.llm import packing
 from roadhealth.llm.chat import CONTROL_STRINGS, escape, fold_events, formatted_chats, parse, render, unescape
 from roadhealth.llm.hashing import slices
 from roadhealth.llm.licences import find_licences, known_digests
@@ -417,3 +418,13 @@ def test_word_by_word_tokens_equal_those_of_the_whole_text(spark):
     for doc_id, text in enumerate(texts):
         expected = [*whole.encode(text, add_special_tokens=False).ids, 0]
         assert np.frombuffer(ids[doc_id], "<u4").tolist() == expected
+
+
+def test_closing_symbols_are_words_of_their_own_after_letters():
+    """Words made up for the test; each text's words are counted from its first byte."""
+    texts = ["Den, x2..", "", "ÉTÉ!? ×. İ,", " a", "b ,, (. a.b"]
+    data = "".join(texts).encode()
+    offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+    words, first = packing._split_words(np.frombuffer(data, np.uint8), offsets)
+    assert [w.decode() for w in words.to_pylist()] == ["Den", ",", "x2", "..", "ÉTÉ", "!?", "×.", "İ,", "a", "b", ",,", "(.", "a.b"]
+    assert first.tolist() == [0, 4, 4, 8, 9, 13]
