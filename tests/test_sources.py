@@ -117,6 +117,21 @@ def test_whole_numbers_written_as_floats_are_read(spark):
     assert [r.v for r in read] == [330455, 330455, None, None, None]
 
 
+def test_numbers_are_read_as_a_cast_reads_them(spark):
+    """The patterns that spare failing casts keep back no text that a cast accepts."""
+    from roadhealth.sources.csv import _typed
+
+    texts = ["1", "+1", "-1", " 7 ", "\t8\n", "\x7f9", "1.0", "1.", ".5", "1e3", "1E-2", "2d", "3F", "0x1p3", "NaN", "nan", "-inf", "Infinity", "+Infinity"]
+    texts += ["9223372036854775807", "9223372036854775808", "1e30", "1.234,5", "n/d", "1|2", "1 2", "--1", "", " ", ".", "-", "\u0661", "\u00a01", None]
+    v = F.col("v")
+    number = v.try_cast("double")
+    whole = F.coalesce(v.try_cast("long"), F.when(number == F.floor(number), number.try_cast("long")))
+    pairs = spark.createDataFrame([(t,) for t in texts], "v string").select(
+        "v", _typed(v, T.DoubleType()).eqNullSafe(number).alias("d"), _typed(v, T.LongType()).eqNullSafe(whole).alias("l")
+    )
+    assert [r.v for r in pairs.collect() if not (r.d and r.l)] == []
+
+
 def test_only_a_missing_table_reads_as_empty(spark, scratch):
     from roadhealth.sources.parquet import parquet_scan
 
