@@ -104,6 +104,17 @@ def test_unreadable_values_are_counted_by_column(spark):
     assert {tuple(r) for r in found.collect()} == {("f", "a", "x", 2), ("f", "a", "1.5", 1), ("f", "b", "1.234,5", 1)}
 
 
+def test_only_rows_with_unusual_values_are_checked_value_by_value(spark, capsys):
+    """The rows are made up for the test; a bar inside a value does not pass for two values."""
+    rows = [("1", "2.5"), ("", None), ("1|2", None), ("1|2", "3"), ("7.0", "1.0E10"), ("4", "|"), ("5\n", "6"), (None, "n/d")]
+    found = unreadable_values(spark.createDataFrame(rows, "a string, b string"), {"a": T.LongType(), "b": T.DoubleType()}, F.lit("f"))
+    assert {tuple(r) for r in found.collect()} == {("f", "a", "1|2", 2), ("f", "b", "|", 1), ("f", "b", "n/d", 1)}
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "RLIKE" in plan.split("Generate", 1)[1]  # the plan lists later steps first
+    assert "lambda" not in plan  # Spark does not compile expressions with one
+
+
 def test_silver_types_do_not_depend_on_the_files(spark, scratch):
     """Columns without any value, or with unreadable ones, keep their declared types."""
     layout = RawLayout()
